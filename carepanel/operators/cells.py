@@ -149,35 +149,45 @@ def keep_selected_sheets(cells: DataFrame, rules: Iterable[SheetRule | str | int
 def cells_to_table(
     cells: DataFrame,
     header_row: int,
-    id_headers: Mapping[str, str],
+    id_columns: Mapping[str, str | int],
     null_tokens: Iterable[str] = ("N/A", "-", ""),
+    labels: Iterable[str] | None = None,
 ) -> DataFrame:
     """Turn a rectangular region with a header row into a long typed table.
 
     Returns ``path, sheet, row, <id columns>, label, value``: one row per data
-    row (below the header row) and per header column that is not an id column.
-    Id columns are found by their header text. ``value`` is the cell's number,
-    or its text read as a number; placeholder tokens, other text and missing
-    cells give NULL. Rows and header lists are bounded by the sheet's width, so
-    the per-row collections stay small.
+    row (below the header row) and per header column that is not an id column
+    (only those in ``labels`` when given). Id columns are given by header text
+    or by 1-based position. ``value`` is the cell's number, or its text read
+    as a number; placeholder tokens, other text and missing cells give NULL.
+    Per-row collections and header lists are bounded by the sheet's width.
     """
     tokens = list(null_tokens)
     headers = (cells.filter(F.col("row") == header_row)
                .select(*SHEET, "col", F.col("text").alias("label")))
+    by_text = {n: h for n, h in id_columns.items() if isinstance(h, str)}
+    by_pos = {n: c for n, c in id_columns.items() if not isinstance(c, str)}
+    is_id = F.coalesce(F.col("label").isin(list(by_text.values())), F.lit(False))
+    for c in by_pos.values():
+        is_id = is_id | (F.col("col") == c)
+    if labels is not None:
+        is_value = ~is_id & F.coalesce(F.col("label").isin(list(labels)), F.lit(False))
+    else:
+        is_value = ~is_id & F.col("label").isNotNull()
     data = cells.filter(F.col("row") > header_row)
     labelled = data.join(headers, [*SHEET, "col"], "left")
     text = F.trim(F.col("text"))
     value = F.when(text.isin(tokens) & F.col("number").isNull(), F.lit(None).cast("double")).otherwise(
         F.coalesce(F.col("number"), text.try_cast("double")))
-    id_names = list(id_headers.values())
-    is_id = F.coalesce(F.col("label").isin(id_names), F.lit(False))
     rows = labelled.groupBy(*ROW).agg(
-        *[F.max(F.when(F.col("label") == h, F.col("text"))).alias(n) for n, h in id_headers.items()],
-        F.map_from_entries(F.collect_list(F.when(~is_id, F.struct(F.col("col"), value)))).alias("values"),
+        *[F.max(F.when(F.col("label") == h, F.col("text"))).alias(n) for n, h in by_text.items()],
+        *[F.max(F.when(F.col("col") == c, F.col("text"))).alias(n) for n, c in by_pos.items()],
+        F.map_from_entries(F.collect_list(F.when(is_value, F.struct(F.col("col"), value)))).alias("values"),
     )
-    value_headers = (headers.filter(~F.coalesce(F.col("label").isin(id_names), F.lit(False)))
+    value_headers = (headers.filter(is_value)
                      .groupBy(*SHEET).agg(F.collect_list(F.struct("col", "label")).alias("headers")))
+    names = list(id_columns.keys())
     return (rows.join(value_headers, SHEET, "inner")
-            .select(*ROW, *id_headers.keys(), F.explode("headers").alias("h"), "values")
-            .select(*ROW, *id_headers.keys(), F.col("h.label").alias("label"),
+            .select(*ROW, *names, F.explode("headers").alias("h"), "values")
+            .select(*ROW, *names, F.col("h.label").alias("label"),
                     F.try_element_at("values", F.col("h.col")).alias("value")))
