@@ -11,6 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carepanel.session import checkpoint_dir
 from carepanel.sources.tables import read_table
 
 
@@ -33,6 +34,21 @@ class Inputs:
             self._derived[name] = build(self)
         return self._derived[name]
 
+    def materialised(self, name: str, build: Callable[[Inputs], DataFrame]) -> DataFrame:
+        """A small derived table computed once per run and shared by every
+        plan that uses it (the organisation crosswalk, the latest directory
+        documents). With a checkpoint folder set, the table is written there,
+        which cuts its lineage and survives the loss of executors; otherwise it
+        is persisted."""
+        if name not in self._derived:
+            df = build(self)
+            if checkpoint_dir(self.spark):
+                df = df.checkpoint(eager=True)
+            else:
+                df = df.persist()
+            self._derived[name] = df
+        return self._derived[name]
+
 
 def as_inputs(spark_or_inputs: SparkSession | Inputs, data_dir: str | None = None) -> Inputs:
     if isinstance(spark_or_inputs, Inputs):

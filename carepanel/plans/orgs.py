@@ -194,11 +194,15 @@ def build_crosswalk(docs: DataFrame, code_lookups: DataFrame, postcodes: DataFra
                        F.count("icb_code").over(Window.partitionBy("org_code")).alias("divisor"))
 
 
+def directory_documents(inputs: Inputs) -> DataFrame:
+    """The run's latest directory documents, parsed once."""
+    return inputs.materialised("directory_documents", lambda i: parsed_documents(i.table("org_directory")))
+
+
 def org_crosswalk(inputs: Inputs) -> DataFrame:
-    """The run's crosswalk, declared once and reused by every indicator."""
-    return inputs.derived("org_crosswalk", lambda i: build_crosswalk(
-        parsed_documents(i.table("org_directory")), i.table("code_lookups"),
-        i.table("postcodes"), i.table("lsoa_maps")))
+    """The run's crosswalk, computed once and reused by every indicator."""
+    return inputs.materialised("org_crosswalk", lambda i: build_crosswalk(
+        directory_documents(i), i.table("code_lookups"), i.table("postcodes"), i.table("lsoa_maps")))
 
 
 def resolve_successor_chains(docs: DataFrame) -> DataFrame:
