@@ -7,7 +7,7 @@ turning date-formatted serials into dates. Each workbook is one task's work;
 everything after this step is Spark over the cell table.
 
 Cell table: ``path, sheet, sheet_index, row, col, text, number, date`` with
-1-based positions; ``text`` is always filled (numbers in shortest form, dates
+1-based positions; ``text`` is always filled (numbers as General display, dates
 as ISO ``yyyy-mm-dd``), ``number`` only for numeric cells and ``date`` only
 for date cells.
 """
@@ -51,11 +51,9 @@ _REF = re.compile(r"^([A-Z]+)([0-9]+)$")
 
 
 def number_text(value: float) -> str:
-    """Shortest text of a number: integers without a fraction, others in the
-    shortest form that reads back to the same double."""
-    if value.is_integer() and abs(value) < 1e16:
-        return str(int(value))
-    return repr(value)
+    """A number as the General format displays it: up to six significant
+    digits without trailing zeros ('183', '0.830598', '1.5e+07')."""
+    return "%g" % value
 
 
 def column_number(letters: str) -> int:
