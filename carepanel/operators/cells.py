@@ -152,6 +152,7 @@ def cells_to_table(
     id_columns: Mapping[str, str | int],
     null_tokens: Iterable[str] = ("N/A", "-", ""),
     labels: Iterable[str] | None = None,
+    text_numbers: bool = True,
 ) -> DataFrame:
     """Turn a rectangular region with a header row into a long typed table.
 
@@ -159,7 +160,8 @@ def cells_to_table(
     row (below the header row) and per header column that is not an id column
     (only those in ``labels`` when given). Id columns are given by header text
     or by 1-based position. ``value`` is the cell's number, or its text read
-    as a number; placeholder tokens, other text and missing cells give NULL.
+    as a number (only its number when ``text_numbers`` is false); placeholder
+    tokens, other text and missing cells give NULL.
     Per-row collections and header lists are bounded by the sheet's width.
     """
     tokens = list(null_tokens)
@@ -178,7 +180,7 @@ def cells_to_table(
     labelled = data.join(headers, [*SHEET, "col"], "left")
     text = F.trim(F.col("text"))
     value = F.when(text.isin(tokens) & F.col("number").isNull(), F.lit(None).cast("double")).otherwise(
-        F.coalesce(F.col("number"), text.try_cast("double")))
+        F.coalesce(F.col("number"), text.try_cast("double")) if text_numbers else F.col("number"))
     rows = labelled.groupBy(*ROW).agg(
         *[F.max(F.when(F.col("label") == h, F.col("text"))).alias(n) for n, h in by_text.items()],
         *[F.max(F.when(F.col("col") == c, F.col("text"))).alias(n) for n, c in by_pos.items()],

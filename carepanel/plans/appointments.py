@@ -98,11 +98,19 @@ def mode_mix(appointments: DataFrame) -> DataFrame:
     return counted.withColumn("share", ratio(F.col("appointments"), total))
 
 
-def distinct_practices(appointments: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Approximate distinct practices per member and area from a HyperLogLog++
-    sketch (a fixed-size, mergeable aggregate buffer)."""
+def practice_sketches(appointments: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """A HyperLogLog sketch of the practice codes per member and area. The
+    aggregate buffer is bounded (2^lg_config_k registers at most, far fewer
+    for small counts, which the sketch keeps exactly), and sketches can be
+    stored and merged later with ``hll_union_agg``."""
     return (harmonise(appointments).groupBy("member", "area_code")
-            .agg(F.approx_count_distinct("gp_code", relative_sd).cast("double").alias("practices")))
+            .agg(F.hll_sketch_agg("gp_code", lg_config_k).alias("sketch")))
+
+
+def distinct_practices(appointments: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Approximate distinct practices per member and area."""
+    return practice_sketches(appointments, lg_config_k).select(
+        "member", "area_code", F.hll_sketch_estimate("sketch").cast("double").alias("practices"))
 
 
 def gp_waits(inputs: Inputs) -> DataFrame:

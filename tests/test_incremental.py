@@ -57,3 +57,17 @@ def test_directory_keeps_newest_document(spark, tmp_path):
     got = {r.org_code: r.name for r in table.current().collect()}
     assert got == {"A": "new", "B": "b"}
     assert table.current().filter(F.col("org_code") == "A").count() == 1
+
+
+def test_monthly_csv_written_once_per_member(spark, tmp_path):
+    from carepanel.plans.appointments import write_monthly_csv
+    counts = attended_wait_counts(appointments(spark))
+    out = str(tmp_path / "csv")
+    first = write_monthly_csv(counts.filter(F.col("member") == "Apr_22.csv"), out)
+    assert first == ["Apr_22.csv"]
+    second = write_monthly_csv(counts, out)
+    assert second == ["May_22.csv"]
+    assert write_monthly_csv(counts, out) == []
+    back = spark.read.option("header", True).schema(
+        "area_code string, time_between_book_and_appt string, count_of_appointments long, member string").csv(out)
+    assert as_set(back.select(*counts.columns)) == as_set(counts)

@@ -113,3 +113,16 @@ def test_ratio_and_zero_sum(spark):
     df = spark.createDataFrame([(1.0, 0.0), (None, 2.0), (3.0, 4.0)], "a double, b double")
     assert [r.v for r in df.select(ratio("a", "b").alias("v")).collect()] == [None, None, 0.75]
     assert df.filter("a is null").agg(zero_sum("a")).first()[0] == 0
+
+
+def test_distinct_practice_estimates(spark):
+    from carepanel.plans.appointments import distinct_practices
+    rows = [(f"M{g % 3}", f"A{g}", None, None, f"P{v}", "Attended", None)
+            for g in (1, 5, 40, 99, 400, 2500) for v in range(g) for _ in range(2)]
+    df = spark.createDataFrame(rows, "member string, stp_ons_code string, icb_ons_code string, stp_code string, "
+                                     "gp_code string, appt_status string, appointment_status string")
+    got = {r.area_code: r.practices for r in distinct_practices(df).collect()}
+    for g in (1, 5, 40, 99):
+        assert got[f"A{g}"] == g
+    for g in (400, 2500):
+        assert abs(got[f"A{g}"] - g) / g <= 0.05
