@@ -27,15 +27,22 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _month_map() -> Column:
+def _month_map_sql() -> str:
     numbers: dict[str, int] = {}
     for i, name in enumerate(MONTH_NAMES, start=1):
         numbers[name.lower()] = i
         numbers[name[:3].lower()] = i
-    pairs = []
-    for key, value in numbers.items():
-        pairs += [F.lit(key), F.lit(value)]
-    return F.create_map(*pairs)
+    return "map(" + ", ".join(f"'{k}', {v}" for k, v in numbers.items()) + ")"
+
+
+# Lower-case month names and abbreviations to month numbers, as one SQL literal
+# (parsed once in the JVM rather than built literal by literal).
+MONTH_MAP_SQL = _month_map_sql()
+ABBREVIATIONS_SQL = "array(" + ", ".join(f"'{m}'" for m in MONTH_ABBREVIATIONS) + ")"
+
+
+def _month_map() -> Column:
+    return F.expr(MONTH_MAP_SQL)
 
 
 def month_number(name: Column | str) -> Column:
@@ -46,7 +53,7 @@ def month_number(name: Column | str) -> Column:
 
 def month_abbreviation(month: Column | str) -> Column:
     """Three-letter English abbreviation ('Jan') of a month number."""
-    return F.try_element_at(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), _col(month).try_cast("int"))
+    return F.try_element_at(F.expr(ABBREVIATIONS_SQL), _col(month).try_cast("int"))
 
 
 def fiscal_quarter(month: Column | str) -> Column:

@@ -91,10 +91,17 @@ def anchor_rows(cells: DataFrame, condition: Column, name: str = "anchor_row") -
 def value_right_of(cells: DataFrame, label: str, name: str = "value") -> DataFrame:
     """Cells whose text is exactly ``label``, with the text of the cell one
     column to the right (NULL when that cell is missing):
-    ``path, sheet, sheet_index, row, col, <name>``."""
+    ``path, sheet, sheet_index, row, col, <name>``.
+
+    The label cells are few, so the cells to their right are first found with
+    a semi-join (the small side can be broadcast), and only those meet the
+    labels in the final join; the full cell table is never shuffled for it.
+    """
+    keys = [*SHEET, "row", "col"]
     labels = cells.filter(F.col("text") == label).select("path", "sheet", "sheet_index", "row", "col")
-    right = cells.select(*SHEET, "row", (F.col("col") - 1).alias("col"), F.col("text").alias(name))
-    return labels.join(right, [*SHEET, "row", "col"], "left")
+    right = (cells.select(*SHEET, "row", (F.col("col") - 1).alias("col"), F.col("text").alias(name))
+             .join(labels.select(*keys), keys, "left_semi"))
+    return labels.join(right, keys, "left")
 
 
 def first_cell(cells: DataFrame, condition: Column, name: str, keys: Sequence[str] = ("path",)) -> DataFrame:
