@@ -17,6 +17,25 @@ def first_present(df: DataFrame, aliases: Iterable[str], dtype: str | None = Non
     return F.coalesce(*present) if len(present) > 1 else present[0]
 
 
+def select_matching(df: DataFrame, prefix: str | None = None, suffix: str | None = None,
+                    between: tuple[str, str] | None = None, keep: Iterable[str] = ()) -> DataFrame:
+    """Keep ``keep`` and the columns named with a prefix, a suffix, or lying
+    between two named columns (inclusive, in table order)."""
+    names = list(df.columns)
+    chosen = [c for c in keep if c in names]
+    span = set()
+    if between is not None:
+        a, b = names.index(between[0]), names.index(between[1])
+        span = set(names[min(a, b):max(a, b) + 1])
+    for c in names:
+        if c in chosen:
+            continue
+        if ((prefix is not None and c.startswith(prefix)) or (suffix is not None and c.endswith(suffix))
+                or c in span):
+            chosen.append(c)
+    return df.select(*[F.col(f"`{c}`") for c in chosen])
+
+
 def harmonise_columns(df: DataFrame, aliases: Mapping[str, Iterable[str]]) -> DataFrame:
     """Rename whichever alias is present to its canonical name. Two present
     aliases of one name are an error, as they would be merged silently."""

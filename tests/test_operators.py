@@ -126,3 +126,31 @@ def test_distinct_practice_estimates(spark):
         assert got[f"A{g}"] == g
     for g in (400, 2500):
         assert abs(got[f"A{g}"] - g) / g <= 0.05
+
+
+def test_pivot_wide_undoes_pivot_long(spark):
+    from carepanel.operators.reshape import pivot_long, pivot_wide
+    wide = spark.createDataFrame([("X", 1.0, None), ("Y", 3.0, 4.0)], "org string, a double, b double")
+    long = pivot_long(wide, ["org"], ["a", "b"])
+    assert long.count() == 4
+    back = pivot_wide(long, ["org"], "name", "value", ["a", "b"])
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in wide.collect())
+
+
+def test_index_to_baseline(spark):
+    from carepanel.operators.reshape import index_to_baseline
+    df = spark.createDataFrame([("X", 2018, 1, 200.0), ("X", 2018, 2, 150.0), ("Y", 2018, 2, 10.0),
+                                ("Z", 2018, 1, 0.0), ("Z", 2018, 2, 5.0)], "org string, year int, quarter int, v double")
+    out = index_to_baseline(df, ["org"], ["v"], (F.col("year") == 2018) & (F.col("quarter") == 1))
+    got = {(r.org, r.quarter): r.v_vs_baseline for r in out.collect()}
+    assert got == {("X", 1): 1.0, ("X", 2): 0.75, ("Y", 2): None, ("Z", 1): None, ("Z", 2): None}
+
+
+def test_select_matching_and_earliest_vintage(spark):
+    from carepanel.operators.columns import select_matching
+    from carepanel.operators.reshape import earliest_vintage
+    df = spark.createDataFrame([(2017, "a", 1.0, 2.0, 3.0), (2016, "b", 4.0, 5.0, 6.0), (2016, "c", 7.0, 8.0, 9.0)],
+                               "year int, k string, gt_1 double, gt_2 double, total double")
+    assert select_matching(df, prefix="gt_", keep=["k"]).columns == ["k", "gt_1", "gt_2"]
+    assert select_matching(df, between=("gt_2", "total")).columns == ["gt_2", "total"]
+    assert sorted(r.k for r in earliest_vintage(df).collect()) == ["b", "c"]

@@ -109,3 +109,19 @@ def test_links_and_table_from_pages(spark):
     assert files == {1: ("https://site.example/files/Jan-2023.xlsx?x=1", "xlsx"),
                      2: ("https://other.example/x.CSV", "csv")}
     assert [tuple(r) for r in ccg_icb_table(pages).collect()] == [("Z1", "NHS One", "QZ1", "Care One")]
+
+
+def test_incremental_ingest_loads_each_archive_once(spark, tmp_path):
+    from carepanel.sources.ingest import ingest_new_archives
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    with zipfile.ZipFile(landing / "a.zip", "w") as zf:
+        zf.writestr("Apr_22.csv", "STP_CODE,APPT_STATUS,COUNT_OF_APPOINTMENTS\nQZ01,Attended,5\nQZ02,DNA,1\n")
+    manifest, table = str(tmp_path / "manifest"), str(tmp_path / "table")
+    assert ingest_new_archives(spark, str(landing), manifest, table) == ["a.zip"]
+    assert ingest_new_archives(spark, str(landing), manifest, table) == []
+    with zipfile.ZipFile(landing / "b.zip", "w") as zf:
+        zf.writestr("May_22.csv", "STP_CODE,APPT_STATUS,COUNT_OF_APPOINTMENTS\nQZ01,Attended,7\n")
+    assert ingest_new_archives(spark, str(landing), manifest, table) == ["b.zip"]
+    got = sorted((r.member, r.stp_code, r.count_of_appointments) for r in spark.read.parquet(table).collect())
+    assert got == [("Apr_22.csv", "QZ01", 5), ("Apr_22.csv", "QZ02", 1), ("May_22.csv", "QZ01", 7)]
