@@ -71,15 +71,20 @@ def column_labels(
     ``headers`` holds ``path, sheet, col, text`` of the header cells. With
     ``fill_right`` a header also labels the columns to its right up to the next
     header ("behead up-left", for merged header cells).
+
+    The headers of a sheet are gathered into one array sorted by column (its
+    length is bounded by the sheet's width) and joined to the cells by
+    workbook and sheet; each cell then picks its label from the array. The
+    header table has one row per sheet, so adaptive execution can broadcast
+    it and the cells are not shuffled for this step.
     """
-    h = headers.select(*SHEET, "col", F.col("text").alias(name))
+    h = (headers.select(*SHEET, F.struct(F.col("col").alias("c"), F.col("text").alias("t")).alias("h"))
+         .groupBy(*SHEET).agg(F.array_sort(F.collect_list("h")).alias("_headers")))
     if fill_right:
-        columns = data.select(*SHEET, "col").distinct()
-        w = (Window.partitionBy(*SHEET).orderBy("col")
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        h = (columns.join(h, [*SHEET, "col"], "full")
-             .withColumn(name, F.last(name, ignorenulls=True).over(w)))
-    return data.join(h, [*SHEET, "col"], "left")
+        label = F.try_element_at(F.filter("_headers", lambda x: x.c <= F.col("col")), F.lit(-1)).t
+    else:
+        label = F.try_element_at(F.filter("_headers", lambda x: x.c == F.col("col")), F.lit(1)).t
+    return data.join(h, SHEET, "left").withColumn(name, label).drop("_headers")
 
 
 def anchor_rows(cells: DataFrame, condition: Column, name: str = "anchor_row") -> DataFrame:
