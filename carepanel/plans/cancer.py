@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from carepanel.functions.numbers import ratio
 from carepanel.functions.periods import fiscal_quarter, fiscal_year, month_year_text
 from carepanel.operators.apportion import apportion
+from carepanel.operators.rollups import quarterly_to_annual
 from carepanel.operators.cells import column_labels, row_labels, scope_cells
 from carepanel.plans.indicator import with_value
 from carepanel.plans.inputs import Inputs, as_inputs
@@ -64,3 +65,11 @@ def cancer_waits_by_system(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly share treated within the standard per care system and sheet."""
     i = as_inputs(spark, data_dir)
     return by_system(cancer_waits(i), org_crosswalk(i))
+
+
+def cancer_waits_annual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Financial-year share of cancer patients treated within the standard
+    per care system and sheet: the quarterly counts summed over the year's
+    fiscal quarters, then divided."""
+    i = as_inputs(spark, data_dir)
+    return quarterly_to_annual(by_system(cancer_waits(i), org_crosswalk(i)), "sum", "financial")
