@@ -21,6 +21,17 @@ def base_name(path: Column | str) -> Column:
     return F.substring_index(_col(path), "/", -1)
 
 
+def folder(path: Column | str) -> Column:
+    """The part of a path before its last '/' ('' when there is none)."""
+    return F.regexp_extract(_col(path), r"^(.*)/[^/]*$", 1)
+
+
+def extension(path: Column | str) -> Column:
+    """The file extension after the last '.' of the base name, lower case;
+    '' when there is none."""
+    return F.lower(F.regexp_extract(base_name(path), r"\.([^.]*)$", 1))
+
+
 def first_match(c: Column | str, pattern: str, group: int = 0) -> Column:
     """First match of a regular expression, NULL when there is none."""
     return F.nullif(F.regexp_extract(_col(c), pattern, group), F.lit(""))

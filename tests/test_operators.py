@@ -154,3 +154,19 @@ def test_select_matching_and_earliest_vintage(spark):
     assert select_matching(df, prefix="gt_", keep=["k"]).columns == ["k", "gt_1", "gt_2"]
     assert select_matching(df, between=("gt_2", "total")).columns == ["gt_2", "total"]
     assert sorted(r.k for r in earliest_vintage(df).collect()) == ["b", "c"]
+
+
+def test_commissioner_codes_recode_one_to_one(spark):
+    from carepanel.plans.geography import convert_commissioner_codes
+    facts = spark.createDataFrame([("E1", 2020, 5.0), ("E2", 2020, 7.0), ("QZ1", 2020, 1.0), ("X9", 2020, 3.0),
+                                   ("E3", 2020, 2.0)], "code string, year int, n double")
+    recode = spark.createDataFrame([("E1", "QZ1"), ("E2", "QZ2")], "ons_code string, health_code string")
+    got = {r.org: r.n for r in convert_commissioner_codes(facts, "code", "year", ["n"], [], recode).collect()}
+    assert got == {"QZ1": 6.0, "QZ2": 7.0}
+
+
+def test_path_parts(spark):
+    from carepanel.functions.text import base_name, extension, folder
+    df = spark.createDataFrame([("data-raw/rtt/Apr23-Admitted.XLSX",), ("plain",)], "p string")
+    got = [tuple(r) for r in df.select(folder("p"), base_name("p"), extension("p")).collect()]
+    assert got == [("data-raw/rtt", "Apr23-Admitted.XLSX", "xlsx"), ("", "plain", "")]

@@ -125,3 +125,14 @@ def test_incremental_ingest_loads_each_archive_once(spark, tmp_path):
     assert ingest_new_archives(spark, str(landing), manifest, table) == ["b.zip"]
     got = sorted((r.member, r.stp_code, r.count_of_appointments) for r in spark.read.parquet(table).collect())
     assert got == [("Apr_22.csv", "QZ01", 5), ("Apr_22.csv", "QZ02", 1), ("May_22.csv", "QZ01", 7)]
+
+
+def test_follow_links_to_detail_pages(spark):
+    from carepanel.plans.pages import follow_links
+    pages = spark.createDataFrame([
+        ("https://s.example/index", '<a href="/d/jan">Jan</a><a href="https://other.example/x">X</a>'),
+        ("https://s.example/d/jan", '<a href="f.csv">data</a>')], "page_url string, html string")
+    reached = follow_links(anchors(pages), pages)
+    assert [(r.from_url, r.page_url) for r in reached.collect()] == [("https://s.example/index", "https://s.example/d/jan")]
+    files = data_links(anchors(reached.select("page_url", "html")))
+    assert [r.url for r in files.collect()] == ["https://s.example/d/f.csv"]
