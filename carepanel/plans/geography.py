@@ -35,6 +35,30 @@ def population_weights(crosswalk: DataFrame, area_col: str = "stp_code") -> Data
     return pair.select("year", "area", "icb_code", ratio(F.col("pop"), total).alias("weight"))
 
 
+def area_code_mapping(keys: DataFrame, code_col: str, year_col: str, weights: DataFrame, recode: DataFrame,
+                      first_year: int = FIRST_WEIGHT_YEAR, last_year: int = LAST_WEIGHT_YEAR) -> DataFrame:
+    """``year, code, _target, _weight`` for the distinct (year, code) keys of
+    an indicator: 'Q' codes map to themselves; 'E' codes of years up to
+    ``last_year`` that the weights know for their year (``first_year`` for
+    earlier years) split by weight; other 'E' codes map through ``recode`` or
+    not at all. Built from the keys alone, so it is small."""
+    code = F.col(code_col)
+    k = keys.select(F.col(year_col).alias("_year"), code.alias("_code")).distinct()
+    passed = k.filter(F.coalesce(F.col("_code").startswith("Q"), F.lit(False))).select(
+        "_year", "_code", F.col("_code").alias("_target"), F.lit(1.0).alias("_weight"))
+    e = k.filter(F.coalesce(F.col("_code").startswith("E"), F.lit(False))).withColumn(
+        "_wyear", F.when(F.col("_year") <= last_year, F.greatest(F.col("_year"), F.lit(first_year))))
+    w = weights.select(F.col("year").alias("_wyear"), F.col("area").alias("_code"),
+                       F.col("icb_code").alias("_wtarget"), F.col("weight").alias("_w"))
+    split = e.join(w, ["_wyear", "_code"]).select(
+        "_year", "_code", F.col("_wtarget").alias("_target"), F.col("_w").alias("_weight"))
+    known = split.select("_year", "_code").distinct()
+    rc = recode.select(F.col("ons_code").alias("_code"), F.col("health_code").alias("_target"))
+    recoded = (e.join(known, ["_year", "_code"], "left_anti").join(rc, "_code")
+               .select("_year", "_code", "_target", F.lit(1.0).alias("_weight")))
+    return passed.unionByName(split).unionByName(recoded)
+
+
 def convert_area_codes_by_year(df: DataFrame, code_col: str, year_col: str, measures: Iterable[str],
                                keys: Iterable[str], weights: DataFrame, recode: DataFrame,
                                first_year: int = FIRST_WEIGHT_YEAR, last_year: int = LAST_WEIGHT_YEAR,
@@ -46,27 +70,14 @@ def convert_area_codes_by_year(df: DataFrame, code_col: str, year_col: str, meas
     the weights know for their year (``first_year`` for earlier years) are
     split by weight; other 'E' codes are recoded through ``recode``
     (``ons_code, health_code``) or dropped; any other code is dropped. The
-    weight and recode tables are small per year and joined on equality keys.
+    facts meet a mapping built from their distinct (year, code) keys in one
+    join, so the fact table is read once whatever route a code takes.
     """
     measures, keys = list(measures), list(keys)
-    code = F.col(code_col)
-    passed = df.filter(F.coalesce(code.startswith("Q"), F.lit(False))).withColumns(
-        {"_target": code, "_weight": F.lit(1.0)})
-    e = df.filter(F.coalesce(code.startswith("E"), F.lit(False))).withColumn(
-        "_wyear", F.greatest(F.col(year_col), F.lit(first_year)))
-    in_era = e.filter(F.col(year_col) <= last_year)
-    w = weights.select(F.col("year").alias("_wyear"), F.col("area").alias("_code"),
-                       F.col("icb_code").alias("_target"), F.col("weight").alias("_weight"))
-    known = w.select("_wyear", "_code").distinct()
-    era_keyed = in_era.withColumn("_code", code)
-    weighted = era_keyed.join(w, ["_wyear", "_code"]).drop("_code")
-    unknown = era_keyed.join(known, ["_wyear", "_code"], "left_anti").drop("_code")
-    later = e.filter(~F.coalesce(F.col(year_col) <= last_year, F.lit(False)))
-    rc = recode.select(F.col("ons_code").alias("_code"), F.col("health_code").alias("_target"))
-    recoded = (unknown.unionByName(later).withColumn("_code", code).join(rc, "_code")
-               .drop("_code").withColumn("_weight", F.lit(1.0)))
-    parts = passed.unionByName(weighted.drop("_wyear")).unionByName(recoded.drop("_wyear"))
-    return parts.groupBy(F.col("_target").alias(target), F.col(year_col), *keys).agg(
+    mapping = area_code_mapping(df, code_col, year_col, weights, recode, first_year, last_year)
+    cond = df[year_col].eqNullSafe(mapping["_year"]) & (df[code_col] == mapping["_code"])
+    joined = df.join(mapping, cond)
+    return joined.groupBy(F.col("_target").alias(target), df[year_col], *keys).agg(
         *[F.sum(F.col(m).cast("double") * F.col("_weight")).alias(m) for m in measures])
 
 
