@@ -12,7 +12,7 @@ from carepanel.operators.apportion import apportion
 from carepanel.operators.rollups import quarterly_to_annual
 from carepanel.operators.cells import column_labels, row_labels, scope_cells
 from carepanel.plans.indicator import with_value
-from carepanel.plans.inputs import Inputs, as_inputs
+from carepanel.plans.inputs import Inputs, as_inputs, release_cells
 from carepanel.plans.orgs import org_crosswalk
 
 PERIOD_ROW, TYPE_ROW = 4, 5
@@ -42,7 +42,7 @@ def tidy_cancer_cells(cells: DataFrame) -> DataFrame:
 
 
 def cancer_waits(inputs: Inputs) -> DataFrame:
-    return inputs.derived("tidy_cancer_waits", lambda i: tidy_cancer_cells(i.table("sheet_cells")))
+    return inputs.derived("tidy_cancer_waits", lambda i: tidy_cancer_cells(release_cells(i, path_contains="/cancer/")))
 
 
 def by_system(waits: DataFrame, crosswalk: DataFrame) -> DataFrame:

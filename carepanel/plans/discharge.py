@@ -10,7 +10,7 @@ from carepanel.functions.numbers import ratio, strict_mean
 from carepanel.functions.periods import fiscal_quarter, fiscal_year
 from carepanel.operators.cells import anchor_rows, column_labels, row_labels, scope_cells
 from carepanel.plans.indicator import header_text
-from carepanel.plans.inputs import Inputs, as_inputs
+from carepanel.plans.inputs import Inputs, as_inputs, release_cells
 
 NO_LONGER_MEET = "Number of patients who no longer meet the criteria to reside"
 REMAINING = "Number of patients remaining in hospital who no longer meet the criteria to reside"
@@ -40,7 +40,7 @@ def tidy_discharge_cells(cells: DataFrame) -> DataFrame:
 
 
 def daily(inputs: Inputs) -> DataFrame:
-    return inputs.derived("tidy_discharge_delays", lambda i: tidy_discharge_cells(i.table("sheet_cells")))
+    return inputs.derived("tidy_discharge_delays", lambda i: tidy_discharge_cells(release_cells(i, path_contains="/nctr/")))
 
 
 def monthly_average(daily_rows: DataFrame) -> DataFrame:

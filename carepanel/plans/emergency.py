@@ -10,7 +10,7 @@ from carepanel.functions.numbers import ratio, to_number
 from carepanel.functions.periods import month_year_text
 from carepanel.operators.cells import column_labels, keep_selected_sheets, row_labels, scope_cells, value_right_of
 from carepanel.operators.rollups import monthly_to_quarterly, quarterly_to_annual
-from carepanel.plans.inputs import Inputs, as_inputs
+from carepanel.plans.inputs import Inputs, as_inputs, release_cells
 
 SHEET_RULES = ["System Level Data", "STP Level Data"]
 CATEGORY_ROW, DEPARTMENT_ROW = 15, 16
@@ -53,7 +53,7 @@ def tidy_emergency_cells(cells: DataFrame) -> DataFrame:
 
 
 def emergency(inputs: Inputs) -> DataFrame:
-    return inputs.derived("tidy_emergency", lambda i: tidy_emergency_cells(i.table("sheet_cells")))
+    return inputs.derived("tidy_emergency", lambda i: tidy_emergency_cells(release_cells(i, path_contains="/ae/")))
 
 
 def _no_name(df: DataFrame) -> DataFrame:

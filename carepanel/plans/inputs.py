@@ -50,6 +50,15 @@ class Inputs:
         return self._derived[name]
 
 
+def release_cells(inputs: Inputs, **scope) -> DataFrame:
+    """The cells of one release family (for example ``path_contains='/ae/'``),
+    staged once per run: every layout step of a tidier reads this subset
+    instead of filtering the whole cell table again."""
+    from carepanel.operators.cells import scope_cells
+    key = "cells:" + ",".join(f"{k}={v}" for k, v in sorted(scope.items()))
+    return inputs.materialised(key, lambda i: scope_cells(i.table("sheet_cells"), **scope))
+
+
 def as_inputs(spark_or_inputs: SparkSession | Inputs, data_dir: str | None = None) -> Inputs:
     if isinstance(spark_or_inputs, Inputs):
         return spark_or_inputs

@@ -170,3 +170,22 @@ def test_path_parts(spark):
     df = spark.createDataFrame([("data-raw/rtt/Apr23-Admitted.XLSX",), ("plain",)], "p string")
     got = [tuple(r) for r in df.select(folder("p"), base_name("p"), extension("p")).collect()]
     assert got == [("data-raw/rtt", "Apr23-Admitted.XLSX", "xlsx"), ("", "plain", "")]
+
+
+def test_workforce_without_header_row_stops(spark):
+    import pytest
+    from carepanel.plans.workforce import tidy_workforce_cells
+    good = [("w/workforce/a.xlsx", "S4", 4, 1, 1, "April 2021 monthly data", None, None),
+            ("w/workforce/a.xlsx", "S4", 4, 3, 1, "Organisation name", None, None),
+            ("w/workforce/a.xlsx", "S4", 4, 3, 2, "Organisation code", None, None),
+            ("w/workforce/a.xlsx", "S4", 4, 3, 3, "Total", None, None),
+            ("w/workforce/a.xlsx", "S4", 4, 4, 2, "R1", None, None),
+            ("w/workforce/a.xlsx", "S4", 4, 4, 3, "12.5", 12.5, None),
+            ("w/workforce/a.xlsx", "S4", 4, 5, 2, "Organisation code", None, None),
+            ("w/workforce/a.xlsx", "S4", 4, 6, 2, "R2", None, None),
+            ("w/workforce/a.xlsx", "S4", 4, 6, 3, "*", None, None)]
+    got = sorted(tuple(r) for r in tidy_workforce_cells(spark.createDataFrame(good, CELL_SCHEMA)).collect())
+    assert got == [(2021, 4, "R1", "Total", 12.5), (2021, 4, "R2", "Total", None)]
+    bad = good[:3] + [("w/workforce/b.xlsx", "S4", 4, 1, 1, "May 2021 monthly data", None, None)]
+    with pytest.raises(Exception, match="lacks its header row"):
+        tidy_workforce_cells(spark.createDataFrame(bad, CELL_SCHEMA)).collect()
