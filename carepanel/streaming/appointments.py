@@ -28,7 +28,8 @@ PARTS_SCHEMA = T.StructType([
 
 
 def start_wait_count_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, checkpoint: str,
-                            table_dir: str, files_per_batch: int = 1) -> StreamingQuery:
+                            table_dir: str, files_per_batch: int = 1,
+                            state_partitions: int | None = None) -> StreamingQuery:
     """Stream the landing folder into a stored table of running partials.
 
     The streaming aggregation keeps per-key running totals in its state store
@@ -37,6 +38,12 @@ def start_wait_count_stream(spark: SparkSession, landing_dir: str, schema: T.Str
     table as partition ``batch_id=<id>``, overwriting that partition if the
     batch is replayed, so the sink is idempotent. Runs until the files present
     have been processed.
+
+    ``state_partitions`` sets the number of state partitions when the query
+    first starts (it is then fixed by the checkpoint); the key space here is
+    months times areas times delay bands, so it can be far below the batch
+    shuffle setting. The stream takes a copy of the session settings when it
+    starts, so the session's own setting is restored straight after.
     """
     rows = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .parquet(landing_dir))
@@ -47,8 +54,17 @@ def start_wait_count_stream(spark: SparkSession, landing_dir: str, schema: T.Str
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(table_dir))
 
-    return (parts.writeStream.outputMode("update").foreachBatch(sink)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    writer = (parts.writeStream.outputMode("update").foreachBatch(sink)
+              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
+    if state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
 
 
 def current_wait_counts(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -136,3 +136,14 @@ def test_follow_links_to_detail_pages(spark):
     assert [(r.from_url, r.page_url) for r in reached.collect()] == [("https://s.example/index", "https://s.example/d/jan")]
     files = data_links(anchors(reached.select("page_url", "html")))
     assert [r.url for r in files.collect()] == ["https://s.example/d/f.csv"]
+
+
+def test_entities_decode_in_the_jvm(spark):
+    import html
+    from pyspark.sql import functions as F
+    from carepanel.plans.pages import unescape_html
+    texts = ["a &amp; b", "&lt;x&gt; &quot;q&quot; &#39;s&#39;", "caf&#233; &#x263A; &#X41;", "&amp;lt; stays", "plain",
+             "x&#65;y&#66;", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.u for r in df.select(unescape_html(F.col("t")).alias("u")).collect()]
+    assert got == [None if t is None else html.unescape(t) for t in texts]
