@@ -83,3 +83,38 @@ def test_partitioning_does_not_change_results(spark, data):
     b = sorted(tuple(r) for r in monthly_to_quarterly(df.repartition(7, "month"), "mean").collect())
     assert len(a) == len(b) and all(all(close(x, y) if isinstance(x, float) else x == y for x, y in zip(p, q))
                                     for p, q in zip(a, b))
+
+
+grids = st.lists(st.lists(st.one_of(st.none(), st.sampled_from(["a", "b", "c"]), st.integers(0, 9)),
+                          min_size=1, max_size=6), min_size=2, max_size=6)
+
+
+@SETTINGS
+@given(grids)
+def test_header_labels_match_brute_force(spark, grid):
+    from carepanel.operators.cells import column_labels, row_labels
+    rows = []
+    for r, line in enumerate(grid, start=1):
+        for c, v in enumerate(line, start=1):
+            if v is not None:
+                rows.append(("p", "s", 1, r, c, str(v), float(v) if isinstance(v, int) else None, None))
+    if not rows:
+        return
+    cells = spark.createDataFrame(rows, "path string, sheet string, sheet_index int, row int, col int, "
+                                        "text string, number double, date date")
+    data = row_labels(cells, {"first": 1}).filter(F.col("row") > 1)
+    data = column_labels(data, cells.filter(F.col("row") == 1), "merged", fill_right=True)
+    data = column_labels(data, cells.filter(F.col("row") == 1), "exact")
+    got = {(r.row, r.col): (r.first, r.merged, r.exact) for r in data.collect()}
+    header = {c: str(v) for c, v in enumerate(grid[0], start=1) if v is not None}
+    want = {}
+    for r, line in enumerate(grid, start=1):
+        if r == 1:
+            continue
+        first = None if line[0] is None else str(line[0])
+        for c, v in enumerate(line, start=1):
+            if v is None:
+                continue
+            left = [header[k] for k in sorted(header) if k <= c]
+            want[(r, c)] = (first, left[-1] if left else None, header.get(c))
+    assert got == want
