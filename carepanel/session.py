@@ -29,8 +29,14 @@ def build_session(master: str | None = None, app_name: str = "carepanel",
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, if any."""
+    """The shared checkpoint folder in use: the context's, else the one the
+    session names in ``spark.checkpoint.dir`` (then applied to the context),
+    else None."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
     value = spark.conf.get("spark.checkpoint.dir", None)
     if value:
+        spark.sparkContext.setCheckpointDir(value)
         return value
-    return spark.sparkContext.getCheckpointDir()
+    return None
