@@ -34,14 +34,18 @@ class Inputs:
             self._derived[name] = build(self)
         return self._derived[name]
 
-    def materialised(self, name: str, build: Callable[[Inputs], DataFrame]) -> DataFrame:
+    def materialised(self, name: str, build: Callable[[Inputs], DataFrame], small: bool = False) -> DataFrame:
         """A small derived table computed once per run and shared by every
         plan that uses it (the organisation crosswalk, the latest directory
         documents). With a checkpoint folder set, the table is written there,
         which cuts its lineage and survives the loss of executors; otherwise it
-        is persisted."""
+        is persisted. ``small`` marks tables bounded by organisations or areas
+        rather than by facts; they are coalesced to the default parallelism
+        first so they are not stored as many tiny pieces."""
         if name not in self._derived:
             df = build(self)
+            if small:
+                df = df.coalesce(self.spark.sparkContext.defaultParallelism)
             if checkpoint_dir(self.spark):
                 df = df.checkpoint(eager=True)
             else:

@@ -196,13 +196,14 @@ def build_crosswalk(docs: DataFrame, code_lookups: DataFrame, postcodes: DataFra
 
 def directory_documents(inputs: Inputs) -> DataFrame:
     """The run's latest directory documents, parsed once."""
-    return inputs.materialised("directory_documents", lambda i: parsed_documents(i.table("org_directory")))
+    return inputs.materialised("directory_documents", lambda i: parsed_documents(i.table("org_directory")),
+                               small=True)
 
 
 def org_crosswalk(inputs: Inputs) -> DataFrame:
     """The run's crosswalk, computed once and reused by every indicator."""
     return inputs.materialised("org_crosswalk", lambda i: build_crosswalk(
-        directory_documents(i), i.table("code_lookups"), i.table("postcodes"), i.table("lsoa_maps")))
+        directory_documents(i), i.table("code_lookups"), i.table("postcodes"), i.table("lsoa_maps")), small=True)
 
 
 def resolve_successor_chains(docs: DataFrame) -> DataFrame:
