@@ -1,6 +1,6 @@
 """Command-line jobs.
 
-    spark-submit --py-files carepanel.zip -m carepanel panel --data DIR --out PATH
+    spark-submit --py-files carepanel.zip carepanel/__main__.py panel --data DIR --out PATH
     python -m carepanel gp-csv --data DIR --out PATH
 
 ``panel`` builds every input indicator in one run (organisations resolved
