@@ -11,6 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carepanel.operators.cells import scope_cells
 from carepanel.session import checkpoint_dir
 from carepanel.sources.tables import read_table
 
@@ -35,9 +36,9 @@ class Inputs:
         return self._derived[name]
 
     def materialised(self, name: str, build: Callable[[Inputs], DataFrame], small: bool = False) -> DataFrame:
-        """A small derived table computed once per run and shared by every
-        plan that uses it (the organisation crosswalk, the latest directory
-        documents). With a checkpoint folder set, the table is written there,
+        """A derived table computed once per run and shared by every plan
+        that uses it (the organisation crosswalk, the latest directory
+        documents, a release family's cells). With a checkpoint folder set, the table is written there,
         which cuts its lineage and survives the loss of executors; otherwise it
         is persisted. ``small`` marks tables bounded by organisations or areas
         rather than by facts; they are coalesced to the default parallelism
@@ -58,7 +59,6 @@ def release_cells(inputs: Inputs, **scope) -> DataFrame:
     """The cells of one release family (for example ``path_contains='/ae/'``),
     staged once per run: every layout step of a tidier reads this subset
     instead of filtering the whole cell table again."""
-    from carepanel.operators.cells import scope_cells
     key = "cells:" + ",".join(f"{k}={v}" for k, v in sorted(scope.items()))
     return inputs.materialised(key, lambda i: scope_cells(i.table("sheet_cells"), **scope))
 
