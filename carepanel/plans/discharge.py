@@ -77,3 +77,20 @@ def discharge_delays_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 def discharge_delays_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly average of the monthly delayed-discharge measures."""
     return quarterly_average(monthly_average(daily(as_inputs(spark, data_dir))))
+
+
+def regional_monthly_average(daily_rows: DataFrame) -> DataFrame:
+    """Per region and calendar month: each day's counts summed over the
+    region's care systems (NULLs skipped), then averaged over the days."""
+    per_day = daily_rows.groupBy("region", "date").agg(F.sum("numerator").alias("numerator"),
+                                                       F.sum("denominator").alias("denominator"))
+    m = per_day.groupBy(F.year("date").alias("year"), F.month("date").alias("month"), "region").agg(
+        F.avg("numerator").alias("numerator"), F.avg("denominator").alias("denominator"))
+    return m.select("year", "month", "region", "numerator", "denominator",
+                    ratio("numerator", "denominator").alias("value"), F.lit("monthly").alias("frequency"))
+
+
+def discharge_delays_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly average daily share of delayed-discharge patients remaining in
+    hospital per region, from its care systems' daily counts."""
+    return regional_monthly_average(daily(as_inputs(spark, data_dir)))
