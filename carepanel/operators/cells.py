@@ -189,7 +189,7 @@ def cells_to_table(
     else:
         is_value = ~is_id & F.col("label").isNotNull()
     data = cells.filter(F.col("row") > header_row)
-    labelled = data.join(headers, [*SHEET, "col"], "left")
+    labelled = column_labels(data, headers.withColumnRenamed("label", "text"), "label")
     text = F.trim(F.col("text"))
     value = F.when(text.isin(tokens) & F.col("number").isNull(), F.lit(None).cast("double")).otherwise(
         F.coalesce(F.col("number"), text.try_cast("double")) if text_numbers else F.col("number"))
