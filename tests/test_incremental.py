@@ -71,3 +71,14 @@ def test_monthly_csv_written_once_per_member(spark, tmp_path):
     back = spark.read.option("header", True).schema(
         "area_code string, time_between_book_and_appt string, count_of_appointments long, member string").csv(out)
     assert as_set(back.select(*counts.columns)) == as_set(counts)
+
+
+def test_panel_written_as_a_table(spark, sf001, tmp_path):
+    from carepanel.plans.inputs import Inputs
+    from carepanel.plans.panel import build_panel, write_panel
+    panel = build_panel(Inputs(spark, sf001))
+    out = str(tmp_path / "panel")
+    write_panel(panel, out)
+    back = spark.read.parquet(out)
+    assert back.columns == panel.columns and len(back.columns) == 28
+    assert back.count() == panel.count() == back.select("year", "quarter", "org").distinct().count()
