@@ -28,6 +28,8 @@ ANCHOR_WORDS = 8
 SHARD_PASSAGES = 8192
 #: An anchor that more documents share has its windows gathered one by one, so that equal ones meet as counts.
 CROWDED = 1 << 15
+#: So are those of an anchor with a longer passage anywhere: one anchor throughout means a text that repeats itself.
+LONGEST_PASSAGE = 4 * WINDOW
 
 _PLACES = np.random.Generator(np.random.PCG64(13)).integers(1, 2**63, WINDOW, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PASSAGE = "doc_id long, text_key long, start long, size long, anchor long, digest long, passage string"
@@ -59,7 +61,7 @@ def _anchor_runs(anchors: np.ndarray, start: int, end: int) -> tuple[np.ndarray,
 def _document_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = WordHasher(lower_case=False)
     for batch in batches:
-        rows, found = [], []
+        rows, found, long = [], [], []
         for at, words, starts, *_ in hasher.slices(batch.column("text")):
             anchors = window_anchors(words)
             for row, (start, end) in enumerate(zip(starts[:-1], starts[1:], strict=True), at):
@@ -67,10 +69,11 @@ def _document_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                 if len(own):
                     found.append(np.unique(own[cuts[:-1]]))
                     rows.append(np.full(len(found[-1]), row))
+                    long.append(np.isin(found[-1], own[cuts[:-1]][np.diff(cuts) + WINDOW - 1 > LONGEST_PASSAGE]))
         if rows:
             take = pa.array(np.concatenate(rows))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(take), batch.column("text_key").take(take), pa.array(np.concatenate(found))],
-                                             ["doc_id", "text_key", "anchor"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(take), batch.column("text_key").take(take), pa.array(np.concatenate(found)), pa.array(np.concatenate(long))],
+                                             ["doc_id", "text_key", "anchor", "long"])
 
 
 def _digest(words: np.ndarray) -> int:
@@ -137,9 +140,9 @@ def repeated_spans(spark: SparkSession, read: DataFrame, crowded: int = CROWDED)
     """doc_id, text_key and spans (word positions from, to) of what an earlier document has; ``read`` has doc_id, text_key and text."""
     scratch = Scratch(spark)
     read = read.where("doc_id is not null")
-    anchors = scratch.table(read.mapInArrow(_document_anchors, "doc_id long, text_key long, anchor long"), "anchors")
-    shared = (anchors.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count(F.lit(1)).alias("n"))
-              .where("a < b").select("anchor", (F.col("n") > crowded).alias("full")))
+    anchors = scratch.table(read.mapInArrow(_document_anchors, "doc_id long, text_key long, anchor long, long boolean"), "anchors")
+    shared = (anchors.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count(F.lit(1)).alias("n"), F.max("long").alias("long"))
+              .where("a < b").select("anchor", (F.col("long") | (F.col("n") > crowded)).alias("full")))
     wanted = anchors.join(shared, "anchor").groupBy("doc_id", "text_key").agg(
         F.collect_set("anchor").alias("anchors"), F.collect_set(F.when(F.col("full"), F.col("anchor"))).alias("crowded"))
     passages = scratch.table(read.join(wanted, ["doc_id", "text_key"]).mapInArrow(_passages, _PASSAGE), "passages")
