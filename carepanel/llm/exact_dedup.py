@@ -14,10 +14,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepanel.llm.scratch import Scratch
+from carepanel.llm.scratch import Scratch, settings
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Stores of many partitions would each reserve megabytes that they don't fill.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 #: A digest's copies are compared in so many groups, so that a text with very
 #: many copies is not gathered in one task.
@@ -46,16 +49,9 @@ def index_texts(spark: SparkSession, docs: DataFrame, scratch: Scratch,
         .groupBy("digest")
         .agg(F.max(F.struct("doc_id", "locator")).alias("retained"), F.count(F.lit(1)).alias("group_size"))
     )
-    before = spark.conf.get(_STATE_STORE, None)
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
+    with settings(spark, _STATE_SETTINGS):
         (stream.writeStream.format("noop").outputMode("update").trigger(availableNow=True)
          .option("checkpointLocation", scratch.path("digest_state")).start().awaitTermination())
-    finally:
-        if before is None:
-            spark.conf.unset(_STATE_STORE)
-        else:
-            spark.conf.set(_STATE_STORE, before)
     if fingerprints.isEmpty():  # the stream stored nothing that could be read
         state = fingerprints.select("digest", F.col("doc_id").alias("keep_id"), "locator", F.lit(1).cast("long").alias("group_size"))
     else:
