@@ -176,7 +176,8 @@ def near_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
     similar = (_band_values(distinct).repartition("run").sortWithinPartitions("run")
                .mapInArrow(_similar_groups, "run long, member long").distinct())
     groups = scratch.table(similar.join(distinct.select(F.col("doc_id").alias("member"), "text_key"), "member"), "groups")
-    with_text = groups.join(texts.withColumnRenamed("doc_id", "member"), ["member", "text_key"]).select("run", "member", "text")
+    # Merged at every size: the list of members grows with the documents.
+    with_text = groups.hint("merge").join(texts.withColumnRenamed("doc_id", "member"), ["member", "text_key"]).select("run", "member", "text")
     links = with_text.repartition("run").sortWithinPartitions("run").mapInArrow(_confirmed, "a long, b long")
     roots = components(links, scratch, "links")
     classes = distinct.select("digest", "doc_id").join(roots, F.col("doc_id") == F.col("node"), "left").select("digest", F.coalesce("root", "doc_id").alias("root"))
