@@ -152,7 +152,7 @@ def repeated_spans(spark: SparkSession, read: DataFrame, crowded: int = CROWDED)
     varied = distinct.groupBy("anchor").count().where("count > 1").select("anchor")
     shards = distinct.count() // SHARD_PASSAGES + 1
     searched = (distinct.join(varied, "anchor").select(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"), "anchor", "digest", "owner", "passage")
-                .repartition("shard").sortWithinPartitions("shard").mapInArrow(_searched, "anchor long, digest long, from long, to long"))
+                .repartition(min(shards, 20_000), "shard").sortWithinPartitions("shard").mapInArrow(_searched, "anchor long, digest long, from long, to long"))
     intervals = scratch.table(searched.groupBy("anchor", "digest").agg(F.collect_list(F.struct("from", "to")).alias("found")), "intervals")
     owners = distinct.select("anchor", "digest", "owner").join(intervals, ["anchor", "digest"], "left")
     whole = F.array(F.struct(F.col("start").alias("from"), (F.col("start") + F.col("size")).alias("to")))

@@ -102,7 +102,8 @@ def nearest(vectors: DataFrame, k: int = NEIGHBOURS, query_step: int = QUERY_STE
                     yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in found], ["query_id", "vec_id", "score"])
 
     both = block(query_blocks, blocks, True).where(is_query).unionByName(block(blocks, query_blocks, False))
-    found = both.repartition("run").sortWithinPartitions("run").mapInArrow(matched, "query_id long, vec_id long, score long")
+    # A pair of blocks is little data but much work: don't let several be joined in one task.
+    found = both.repartition(min(query_blocks * blocks, 20_000), "run").sortWithinPartitions("run").mapInArrow(matched, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
