@@ -166,8 +166,10 @@ def _tallied(n_tokens: int):
             for row in batch.to_pylist():
                 pack = _Pack(row)
                 pair, context, word = (counts[pack.training] - 1 for counts in pack.look_up(_answers(row)))
-                cells = np.stack([_bucket(context), tally(pair / np.maximum(context, 1)), tally(word / max(n_tokens - 1, 1))], axis=1)
-                cells, times = np.unique(cells, axis=0, return_counts=True) if len(cells) else (cells, np.zeros(0, np.int64))
+                steps = 1 - _TALLY_LOW + 1  # a tally lies between _TALLY_LOW - 1 and 0
+                cells = (_bucket(context) * steps + tally(pair / np.maximum(context, 1))) * steps + tally(word / max(n_tokens - 1, 1)) - (_TALLY_LOW - 1) * (steps + 1)
+                cells, times = np.unique(cells, return_counts=True)
+                cells = np.stack([cells // steps**2, cells // steps % steps + _TALLY_LOW - 1, cells % steps + _TALLY_LOW - 1], axis=1)
                 yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in cells.T), pa.array(times, pa.int64())], ["bucket", "pair", "word", "times"])
     return tallied
 
