@@ -30,7 +30,8 @@ def tidy_discharge_cells(cells: DataFrame) -> DataFrame:
     data = column_labels(data, header_text(region.filter(F.col("row") == F.col("anchor_row"))), "date_text",
                          fill_right=True)
     data = column_labels(data, region.filter(F.col("row") == F.col("anchor_row") + 1), "metric_text")
-    kept = data.filter(F.coalesce(F.col("org").startswith("Q"), F.lit(False)))
+    kept = data.filter(F.coalesce(F.col("org").startswith("Q"), F.lit(False))
+                       & F.col("metric_text").isin(REMAINING, NO_LONGER_MEET))
     daily = kept.groupBy(F.try_to_date("date_text").alias("date"), "region", "org", "org_name").agg(
         F.max(F.when(F.col("metric_text") == REMAINING, F.col("number"))).alias("numerator"),
         F.max(F.when(F.col("metric_text") == NO_LONGER_MEET, F.col("number"))).alias("denominator"),
@@ -81,8 +82,8 @@ def discharge_delays_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regional_monthly_average(daily_rows: DataFrame) -> DataFrame:
     """Per region and calendar month: each day's counts summed over the
-    region's care systems (NULLs skipped), then averaged over the days."""
-    per_day = daily_rows.groupBy("region", "date").agg(F.sum("numerator").alias("numerator"),
+    region's care systems that report both, then averaged over the days."""
+    per_day = daily_rows.dropna(subset=["numerator", "denominator"]).groupBy("region", "date").agg(F.sum("numerator").alias("numerator"),
                                                        F.sum("denominator").alias("denominator"))
     m = per_day.groupBy(F.year("date").alias("year"), F.month("date").alias("month"), "region").agg(
         F.avg("numerator").alias("numerator"), F.avg("denominator").alias("denominator"))

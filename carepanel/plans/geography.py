@@ -96,9 +96,15 @@ def convert_commissioner_codes(df: DataFrame, code_col: str, year_col: str, meas
         *[F.sum(F.col(m).cast("double")).alias(m) for m in measures])
 
 
+def stored_waits(inputs: Inputs) -> DataFrame:
+    """The monthly appointment counts, computed once: the conversion reads
+    them for its codes and again for its measures, not the appointments."""
+    return inputs.materialised("stored_waits", gp_waits, small=True)
+
+
 def converted_waits(inputs: Inputs) -> DataFrame:
     def build(i: Inputs) -> DataFrame:
-        waits = gp_waits(i)
+        waits = stored_waits(i)
         year, month = member_period("member")
         dated = waits.withColumns({"year": year, "month": month})
         out = convert_area_codes_by_year(
@@ -133,7 +139,7 @@ def area_codes_by_edition(spark: SparkSession, data_dir: str) -> DataFrame:
     backfilled weights or code lookup according to the year."""
     i = as_inputs(spark, data_dir)
     year, _ = member_period("member")
-    yearly = (gp_waits(i).withColumn("year", year).groupBy("year", "area_code")
+    yearly = (stored_waits(i).withColumn("year", year).groupBy("year", "area_code")
               .agg(F.sum("count_of_appointments").alias("appointments")))
     return convert_area_codes_by_year(yearly, "area_code", "year", ["appointments"], [],
                                       population_weights(stp_crosswalk(i)),

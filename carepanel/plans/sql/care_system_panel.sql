@@ -277,8 +277,7 @@ WITH beds AS (
     ), vals AS (
         SELECT r.sheet, r.code, CAST(substr(trim(r.label), 2, 1) AS INTEGER) AS quarter,
                CAST(substr(trim(r.label), 4, 4) AS INTEGER) AS year,
-               CASE WHEN c.number IS NULL AND trim(c.text) IN ('N/A', '-', '') THEN NULL
-                    ELSE coalesce(c.number, TRY_CAST(trim(c.text) AS DOUBLE)) END AS value
+               c.number AS value
         FROM rows_ r LEFT JOIN cells c ON c.path = r.path AND c.sheet = r.sheet AND c.row = r.row AND c.label = r.label
     ), both_ AS (
         SELECT cv.code, cv.year, cv.quarter, cv.value AS covid_beds, ov.value AS occupied_beds

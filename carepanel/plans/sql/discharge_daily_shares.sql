@@ -22,7 +22,9 @@ WITH s AS (
            max(d.number) FILTER (WHERE metric_text = 'Number of patients who no longer meet the criteria to reside')
                AS denominator
     FROM d JOIN rl USING (path, row)
-    WHERE starts_with(rl.org, 'Q')
+    WHERE starts_with(rl.org, 'Q') AND metric_text IN (
+        'Number of patients remaining in hospital who no longer meet the criteria to reside',
+        'Number of patients who no longer meet the criteria to reside')
     GROUP BY 1, 2, 3, 4
 )
 SELECT date, region, org, org_name,

@@ -20,9 +20,6 @@ from pyspark.sql import types as T
 
 from carepanel.functions.text import base_name
 
-MAX_COLUMNS = 64
-
-
 def header_key(name: str) -> str:
     """Letters and digits only, lower case: 'SA Rate (%)', 'SA.Rate....' and
     'sa_rate' all give 'sarate'."""
@@ -38,37 +35,42 @@ def read_csv_layouts(
     paths: str | Sequence[str],
     aliases: Mapping[str, Sequence[str]],
     schema: T.StructType,
-    max_columns: int = MAX_COLUMNS,
+    multi_line: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
     """Read headed CSV files, aligning columns by meaning.
 
     ``aliases`` maps each target column to the header names it may carry.
     ``schema`` declares the target columns and types (values that do not cast
-    become NULL). Returns ``(rows, unmatched)``: the rows with ``file_name``
-    (base name) and the target columns, and the files whose header row
-    matches no alias set (``file_path``), to be reported.
+    become NULL). A header row names every target column; columns it names
+    besides are left out. Returns ``(rows, unmatched)``: the rows with
+    ``file_name`` (base name) and the target columns, and the files without
+    such a row (``file_path``), to be reported.
+
+    Quoted text may hold commas, doubled quotes and, with ``multi_line``, line
+    breaks. Spark then reads each file in one task; turn it off for large
+    files without line breaks in their cells.
     """
-    lookup: dict[str, str] = {}
-    for target, names in aliases.items():
-        for n in names:
-            lookup[header_key(n)] = target
-    raw_schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(max_columns)])
-    raw = (spark.read.schema(raw_schema).option("header", False).option("mode", "PERMISSIVE").csv(paths)
-           .select(F.col("_metadata.file_path").alias("file_path"),
-                   F.array(*[F.col(f"c{i}") for i in range(max_columns)]).alias("cells")))
+    lookup = {header_key(n): target for target, names in aliases.items() for n in names}
     known = F.create_map(*[x for k, v in lookup.items() for x in (F.lit(k), F.lit(v))])
-    filled = F.filter("cells", lambda c: c.isNotNull())
-    recognised = F.filter("cells", lambda c: c.isNotNull() & F.try_element_at(known, _key_expr(c)).isNotNull())
-    is_header = (F.size(filled) > 0) & (F.size(filled) == F.size(recognised))
-    marked = raw.withColumn("is_header", is_header)
-    layouts = (marked.filter("is_header")
-               .select("file_path", F.transform("cells", lambda c: F.try_element_at(known, _key_expr(c)))
-                       .alias("targets"))
-               .groupBy("file_path").agg(F.first("targets").alias("targets")))
-    required = [f.name for f in schema.fields]
-    complete = F.forall(F.array(*[F.lit(r) for r in required]),
-                        lambda r: F.array_contains(F.col("targets"), r))
-    layouts = layouts.filter(complete)
+    required = F.array(*[F.lit(f.name) for f in schema.fields])
+
+    def targets(cells: Column) -> Column:
+        return F.transform(cells, lambda c: F.try_element_at(known, _key_expr(F.coalesce(c, F.lit("")))))
+
+    def names_all(found: Column) -> Column:
+        return F.size(F.array_except(required, found)) == 0
+
+    # The widest header line sets how many columns are read.
+    line = F.split("value", ",")
+    width = spark.read.text(paths).filter(names_all(targets(line))).agg(F.max(F.size(line))).first()[0] or 1
+    raw_schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width)])
+    raw = (spark.read.schema(raw_schema).option("header", False).option("mode", "PERMISSIVE")
+           .option("escape", '"').option("multiLine", multi_line).csv(paths)
+           .select(F.col("_metadata.file_path").alias("file_path"),
+                   F.array(*[F.col(f"c{i}") for i in range(width)]).alias("cells")))
+    marked = raw.withColumn("targets", targets(F.col("cells"))).withColumn("is_header", names_all(F.col("targets")))
+    layouts = marked.filter("is_header").groupBy("file_path").agg(F.first("targets").alias("targets"))
+    marked = marked.drop("targets")
     files = raw.select("file_path").distinct()
     unmatched = files.join(layouts, "file_path", "left_anti")
     data = marked.filter(~F.col("is_header")).join(layouts, "file_path")

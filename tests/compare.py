@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+from collections import Counter
 
 import duckdb
 
@@ -41,7 +42,8 @@ def assert_same(spark_df, data_dir: str, sql: str) -> None:
     assert spark_df.columns == cols, (spark_df.columns, cols)
     got = normalise(spark_df.collect())
     want = normalise(expected)
-    missing = [r for r in want if r not in got]
-    extra = [r for r in got if r not in want]
-    assert len(got) == len(want) and not missing and not extra, (
+    assert want, "nothing to compare: the expected result has no rows"
+    missing = list((Counter(want) - Counter(got)).elements())
+    extra = list((Counter(got) - Counter(want)).elements())
+    assert not missing and not extra, (
         f"{len(got)} vs {len(want)} rows; missing {missing[:5]}; extra {extra[:5]}")
