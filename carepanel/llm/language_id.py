@@ -69,7 +69,9 @@ def fit_languages(docs: DataFrame) -> LanguageModel | None:
     """Learns from a bounded sample of the training documents of each language; None if no document has one."""
     known = docs.where("lang is not null and text is not null").where(id_remainder(FOLDS) != HELD_OUT).select("doc_id", "text", "lang")
     shares = known.groupBy("lang").count().select("lang", (DOCUMENTS_PER_LANGUAGE / F.col("count")).alias("share"))
-    sample = known.join(shares, "lang").where(hash_share("doc_id", 4) < F.col("share")).select("text", "lang")
+    # Chosen by id alone, so that only the bounded sample of ids meets the texts.
+    chosen = known.select("doc_id", "lang").join(shares, "lang").where(hash_share("doc_id", 4) < F.col("share")).select("doc_id", "lang")
+    sample = known.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi").select("text", "lang")
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
