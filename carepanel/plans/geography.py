@@ -15,13 +15,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carepanel.functions.numbers import ratio
+from carepanel.functions.numbers import ratio, strict_sum
 from carepanel.functions.periods import fiscal_quarter, fiscal_year
-from carepanel.plans.appointments import gp_waits, member_period
+from carepanel.plans.appointments import dna_rates, gp_waits, member_period
 from carepanel.plans.inputs import Inputs, as_inputs
-from carepanel.plans.lookups import latest_code_recode
+from carepanel.plans.lookups import ccg_recode, latest_code_recode
 from carepanel.plans.patients import population_by_system
-from carepanel.plans.population import stp_crosswalk
+from carepanel.plans.population import area_population_table, stp_crosswalk
 
 FIRST_WEIGHT_YEAR, LAST_WEIGHT_YEAR = 2017, 2021
 
@@ -96,6 +96,34 @@ def convert_commissioner_codes(df: DataFrame, code_col: str, year_col: str, meas
         *[F.sum(F.col(m).cast("double")).alias(m) for m in measures])
 
 
+def with_health_code(df: DataFrame, code_col: str, recode: DataFrame, target: str = "org") -> DataFrame:
+    """Add ``target``, the health code of ``code_col``, without merging or
+    splitting rows: 'E' codes go through ``recode`` (``ons_code,
+    health_code``) and stay as they are where it has none; 'Q' codes stay;
+    rows with any other code drop."""
+    rc = recode.select(F.col("ons_code").alias("_ons"), F.col("health_code").alias("_health"))
+    code = F.col(code_col)
+    kept = df.filter(code.startswith("E") | code.startswith("Q"))
+    return (kept.join(rc, code.startswith("E") & (code == F.col("_ons")), "left")
+            .withColumn(target, F.coalesce("_health", code)).drop("_ons", "_health"))
+
+
+def older_people(populations: DataFrame, lsoa_maps: DataFrame, first_age: int = 65) -> DataFrame:
+    """Share of people aged ``first_age`` and over per year and commissioner
+    area. A count is NULL when a small area's population is missing from it."""
+    areas = (lsoa_maps.filter(F.col("field") == "CCG21CD")
+             .select(F.col("lsoa11cd").alias("lsoa"), F.col("code").alias("source_code")).distinct())
+    is_old = F.coalesce(F.col("age").try_cast("int") >= first_age, F.lit(False)) | (F.col("age") == "90+")
+    groups = (populations.filter(F.col("lsoa").startswith("E01") & (is_old | (F.col("age") == "All Ages")))
+              .groupBy("year", "lsoa", (F.col("age") == "All Ages").alias("everyone"))
+              .agg(strict_sum("population").alias("population")))
+    sums = groups.join(areas, "lsoa").groupBy("year", "source_code", "everyone").agg(strict_sum("population").alias("population"))
+    return (sums.groupBy("year", "source_code")
+            .agg(F.max(F.when(~F.col("everyone"), F.col("population"))).cast("double").alias("numerator"),
+                 F.max(F.when(F.col("everyone"), F.col("population"))).cast("double").alias("denominator"))
+            .withColumn("value", ratio("numerator", "denominator")))
+
+
 def stored_waits(inputs: Inputs) -> DataFrame:
     """The monthly appointment counts, computed once: the conversion reads
     them for its codes and again for its measures, not the appointments."""
@@ -151,3 +179,22 @@ def gp_appointments_per_1000(spark: SparkSession, data_dir: str) -> DataFrame:
     and quarter."""
     i = as_inputs(spark, data_dir)
     return appointments_per_population(converted_waits(i), population_by_system(i))
+
+
+def older_people_by_system(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of people aged 65 and over per year and commissioner area, with
+    the health code of its care system."""
+    i = as_inputs(spark, data_dir)
+    shares = older_people(area_population_table(i), i.table("lsoa_maps"))
+    return with_health_code(shares, "source_code", ccg_recode(i.table("code_lookups"))).select(
+        "year", "source_code", "org", "numerator", "denominator", "value")
+
+
+def missed_appointments_by_system(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of booked GP appointments missed per month and area. The areas
+    count as current care systems in every year, so no weights apply."""
+    i = as_inputs(spark, data_dir)
+    year, month = member_period("member")
+    rates = dna_rates(i.table("appointments")).withColumns({"year": year, "month": month, "source_code": F.col("area_code")})
+    return with_health_code(rates, "source_code", latest_code_recode(i.table("code_lookups"))).select(
+        "year", "month", "source_code", "org", "numerator", "denominator", "value")

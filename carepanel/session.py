@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and splits
@@ -40,3 +42,12 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
         spark.sparkContext.setCheckpointDir(value)
         return value
     return None
+
+
+def stored_folder(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Where a job keeps the table ``name`` that it makes of ``data_dir``: in
+    the shared checkpoint folder, or the warehouse where none is set. Every run
+    over the same folder gets the same place."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    key = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{root.rstrip('/')}/stored/{name}-{key}"
