@@ -1,28 +1,31 @@
-"""Load only the archives that have not been loaded yet.
-
-A manifest table records each loaded file's path, size and modification time.
-A run lists the landing folder (file metadata only; contents are not read for
-the listing), keeps the files missing from the manifest, appends their rows
-to the target table partitioned by archive, and then records them. Writing the
-new archives' partitions with dynamic overwrite makes a replay after a stop
-rewrite the same partitions instead of adding rows twice.
+"""Load only the monthly files that have not been loaded yet.
+
+A manifest table records every archive seen and the monthly files in it. A run
+lists the landing folder (contents are not read for that), opens archives the
+manifest doesn't know, and takes those of their files whose month no earlier
+archive brought. Each loaded file is a partition of its own, so a replay after
+a stop rewrites the same partitions instead of adding rows twice.
 """
 
 from __future__ import annotations
 
+import io
 import os
+import re
+import zipfile
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carepanel.sources.zip_csv import APPOINTMENT_SCHEMA, read_zip_csv
 
-MANIFEST_SCHEMA = T.StructType([
-    T.StructField("path", T.StringType()),
-    T.StructField("length", T.LongType()),
-    T.StructField("modificationTime", T.TimestampType()),
-])
+#: The part of a file's name that says which month it holds ('Apr_22.csv').
+MONTHLY_FILE = r"[A-Za-z]{3}_[0-9]{2}\.csv"
+FILE_KEY = ["path", "length", "modificationTime"]
+MANIFEST_SCHEMA = "path string, length long, modificationTime timestamp, member string, month string, loaded boolean"
 
 
 def landing_files(spark: SparkSession, landing: str, path_glob: str = "*.zip") -> DataFrame:
@@ -32,28 +35,63 @@ def landing_files(spark: SparkSession, landing: str, path_glob: str = "*.zip") -
             .select("path", "length", F.col("modificationTime").cast("timestamp").alias("modificationTime")))
 
 
-def unloaded_files(spark: SparkSession, landing: str, manifest: str, path_glob: str = "*.zip") -> DataFrame:
-    """Files under ``landing`` whose path, size and time are not in the manifest."""
-    files = landing_files(spark, landing, path_glob)
+def read_manifest(spark: SparkSession, manifest: str) -> DataFrame:
+    """The manifest; empty before the first run."""
     try:
-        loaded = spark.read.schema(MANIFEST_SCHEMA).parquet(manifest)
+        return spark.read.schema(MANIFEST_SCHEMA).parquet(manifest)
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc):
             raise
-        return files
-    return files.join(loaded, ["path", "length", "modificationTime"], "left_anti")
+        return spark.createDataFrame([], MANIFEST_SCHEMA)
+
+
+def archive_members(spark: SparkSession, paths: list[str], member_pattern: str) -> DataFrame:
+    """``path, member, month`` of the monthly files in the given archives."""
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist(), strict=True):
+                with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                    names = ((name, re.search(member_pattern, name)) for name in archive.namelist())
+                    found += [(path, name, month.group()) for name, month in names if month]
+            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.string()) for i in range(3)], ["path", "member", "month"])
+
+    files = spark.read.format("binaryFile").load(paths).select("path", "content")
+    return files.mapInArrow(listed, "path string, member string, month string")
 
 
 def ingest_new_archives(spark: SparkSession, landing: str, manifest: str, table: str,
-                        schema: T.StructType = APPOINTMENT_SCHEMA, member_pattern: str = r"csv$") -> list[str]:
-    """Append the CSV rows of archives not yet loaded to ``table`` and record
-    them in ``manifest``. Returns the archives loaded by this run."""
-    todo = unloaded_files(spark, landing, manifest).persist()
-    paths = [r.path for r in todo.select("path").collect()]
-    if paths:
-        rows = read_zip_csv(spark, landing, schema, member_pattern).filter(F.col("archive").isin(paths))
+                        schema: T.StructType = APPOINTMENT_SCHEMA, member_pattern: str = MONTHLY_FILE) -> list[str]:
+    """Append the monthly files not loaded yet to ``table`` and record them in
+    ``manifest``. Of several archives with the same month the first by path
+    counts. Returns the archives that this run opened. What reaches the driver
+    is names of new files, as in any listing."""
+    known = read_manifest(spark, manifest)
+    new = landing_files(spark, landing).join(known.select(*FILE_KEY).distinct(), FILE_KEY, "left_anti").collect()
+    if not new:
+        return []
+    members = archive_members(spark, [r.path for r in new], member_pattern).collect()
+    months = {r.month for r in known.filter("loaded").select("month").distinct().collect()}
+    first: dict[str, str] = {}
+    for r in members:
+        first[r.month] = min(r.path, first.get(r.month, r.path))
+    wanted: dict[str, set[str]] = {}
+    for r in members:
+        if r.month not in months and first[r.month] == r.path:
+            wanted.setdefault(r.path, set()).add(r.member)
+    if wanted:
+        rows = read_zip_csv(spark, list(wanted), schema, member_pattern, relative_to=landing, members=wanted)
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("archive").parquet(table))
-        todo.select(*MANIFEST_SCHEMA.fieldNames()).coalesce(1).write.mode("append").parquet(manifest)
-    todo.unpersist()
-    return sorted(os.path.basename(p) for p in paths)
+         .partitionBy("archive", "member").parquet(table))
+    seen = [(r.path, r.length, r.modificationTime, m.member, m.month, m.member in wanted.get(r.path, ()))
+            for r in new for m in members if m.path == r.path]
+    seen += [(*r, None, None, False) for r in new if r.path not in {m.path for m in members}]
+    spark.createDataFrame(seen, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(manifest)
+    return sorted(os.path.basename(r.path) for r in new)
+
+
+def loaded_rows(spark: SparkSession, table: str, schema: T.StructType = APPOINTMENT_SCHEMA) -> DataFrame:
+    """The stored table: ``archive, member`` and the columns of ``schema``."""
+    keys = [T.StructField("archive", T.StringType()), T.StructField("member", T.StringType())]
+    names = ["archive", "member", *schema.fieldNames()]
+    return spark.read.schema(T.StructType([*keys, *schema.fields])).parquet(table).select(*names)

@@ -127,6 +127,27 @@ def test_incremental_ingest_loads_each_archive_once(spark, tmp_path):
     assert got == [("Apr_22.csv", "QZ01", 5), ("Apr_22.csv", "QZ02", 1), ("May_22.csv", "QZ01", 7)]
 
 
+def test_ingest_skips_months_that_an_earlier_archive_brought(spark, tmp_path):
+    from carepanel.sources.ingest import ingest_new_archives, loaded_rows
+    landing, manifest, table = tmp_path / "landing", str(tmp_path / "manifest"), str(tmp_path / "table")
+    landing.mkdir()
+
+    def arrive(name, members):
+        with zipfile.ZipFile(landing / name, "w") as zf:
+            for member, count in members.items():
+                zf.writestr(member, f"STP_CODE,COUNT_OF_APPOINTMENTS\nQZ01,{count}\nQZ01,{count}\n")
+
+    arrive("a.zip", {"Apr_22.csv": 1, "notes.csv": 9})
+    arrive("b.zip", {"x/Apr_22.csv": 2, "x/May_22.csv": 3})
+    assert ingest_new_archives(spark, str(landing), manifest, table) == ["a.zip", "b.zip"]
+    arrive("c.zip", {"May_22.csv": 4, "Jun_22.csv": 5})
+    arrive("d.zip", {"readme.txt": 6})
+    assert ingest_new_archives(spark, str(landing), manifest, table) == ["c.zip", "d.zip"]
+    assert ingest_new_archives(spark, str(landing), manifest, table) == []
+    got = sorted((r.archive, r.member, r.count_of_appointments) for r in loaded_rows(spark, table).collect())
+    assert got == [("a.zip", "Apr_22.csv", 1)] * 2 + [("b.zip", "x/May_22.csv", 3)] * 2 + [("c.zip", "Jun_22.csv", 5)] * 2
+
+
 def test_follow_links_to_detail_pages(spark):
     from carepanel.plans.pages import follow_links
     pages = spark.createDataFrame([
