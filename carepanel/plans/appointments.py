@@ -8,19 +8,22 @@ aggregate larger, never one task's input.
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carepanel.functions.numbers import ratio, strict_sum, zero_sum
 from carepanel.operators.columns import first_present
 from carepanel.plans.inputs import Inputs, as_inputs
+from carepanel.session import stored_folder
+from carepanel.sources.tables import files_version
 
 # Header variants over the years: the area column and the status column.
 AREA_ALIASES = ["stp_ons_code", "icb_ons_code", "stp_code"]
 STATUS_ALIASES = ["appt_status", "appointment_status"]
 WAIT_KEYS = ["member", "area_code", "time_between_book_and_appt"]
+# Stands for an empty text while CSV files are read, where nothing at all means NULL.
+EMPTY = "\x00"
 
 
 def harmonise(appointments: DataFrame) -> DataFrame:
@@ -56,27 +59,32 @@ def finish_wait_counts(parts: DataFrame) -> DataFrame:
                         .cast("bigint").alias("count_of_appointments"))
 
 
-def write_monthly_csv(counts: DataFrame, out_dir: str) -> list[str]:
+def written_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The counts that ``write_monthly_csv`` has stored; no rows where there are none yet."""
+    schema = "area_code string, time_between_book_and_appt string, count_of_appointments bigint, member string"
+    try:
+        stored = spark.read.schema(schema).option("header", True).option("emptyValue", EMPTY).csv(out_dir)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        stored = spark.createDataFrame([], schema)
+    return stored.replace(EMPTY, "", ["area_code", "time_between_book_and_appt"]).select(*WAIT_KEYS, "count_of_appointments")
+
+
+def write_monthly_csv(counts: DataFrame, out_dir: str) -> list[str | None]:
     """Write one headed CSV folder per member month under ``out_dir``
     (``member=<name>/``); members without rows get none. Members already
     written by an earlier run are skipped, so a rerun after a stop only
     writes what is missing; a member's files appear only when its write job
     commits. Returns the members written."""
-    spark = counts.sparkSession
-    try:
-        done = spark.read.option("header", True).csv(out_dir).select("member").distinct()
-        todo = counts.join(done, "member", "left_anti")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
-        todo = counts
-    todo = todo.repartition("member").persist()
+    done = written_counts(counts.sparkSession, out_dir).select(F.col("member").alias("written")).distinct()
+    todo = counts.join(done, F.col("member").eqNullSafe(F.col("written")), "left_anti").repartition("member").persist()
     members = [r.member for r in todo.select("member").distinct().collect()]
     if members:
         (todo.write.mode("append").partitionBy("member").option("header", True)
-         .csv(os.path.join(out_dir)))
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(out_dir))
     todo.unpersist()
-    return sorted(members)
+    return sorted(members, key=lambda m: (m is None, m))
 
 
 def dna_rates(appointments: DataFrame) -> DataFrame:
@@ -121,8 +129,12 @@ def gp_waits(inputs: Inputs) -> DataFrame:
 
 def gp_wait_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attended GP appointments per monthly member file, area code and booking
-    delay."""
-    return gp_waits(as_inputs(spark, data_dir))
+    delay, stored as one CSV per month. Returns what is stored. A rerun over
+    the same files writes only missing months; changed files start afresh."""
+    inputs = as_inputs(spark, data_dir)
+    out_dir = f"{stored_folder(spark, 'monthly_wait_counts', data_dir)}/{files_version(inputs.table('appointments'))}"
+    write_monthly_csv(gp_waits(inputs), out_dir)
+    return written_counts(spark, out_dir)
 
 
 def dna_rate_by_area(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,9 @@ turning date-formatted serials into dates. Each workbook is one task's work;
 everything after this step is Spark over the cell table.
 
 Cell table: ``path, sheet, sheet_index, row, col, text, number, date`` with
-1-based positions; ``text`` is always filled (numbers as General display, dates
+1-based positions; ``text`` is always filled (numbers in plain decimals, dates
 as ISO ``yyyy-mm-dd``), ``number`` only for numeric cells and ``date`` only
-for date cells.
+for date cells. A time of day is a number.
 """
 
 from __future__ import annotations
@@ -30,8 +30,9 @@ MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 DOC_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 # Built-in number formats that show dates (ECMA-376 part 1, 18.8.30).
-BUILTIN_DATE_FORMATS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47}
-EXCEL_EPOCH = dt.date(1899, 12, 30)
+BUILTIN_DATE_FORMATS = {14, 15, 16, 17, 22}
+# Day 0 of serial dates, by whether the workbook counts from 1904.
+DAY_ZERO = {False: dt.date(1899, 12, 30), True: dt.date(1904, 1, 1)}
 
 CELL_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
@@ -51,9 +52,31 @@ _REF = re.compile(r"^([A-Z]+)([0-9]+)$")
 
 
 def number_text(value: float) -> str:
-    """A number as the General format displays it: up to six significant
-    digits without trailing zeros ('183', '0.830598', '1.5e+07')."""
-    return "%g" % value
+    """A whole number without decimal point, any other rounded to six decimals
+    without trailing zeros ('183', '0.830598')."""
+    if value.is_integer():
+        return str(int(value))
+    text = ("%.6f" % value).rstrip("0").rstrip(".")
+    return "0" if text == "-0" else text
+
+
+def shows_date(format_id: int, custom: dict[int, str]) -> bool:
+    """Whether a number format shows a date; ``custom`` holds the workbook's own format codes."""
+    if format_id not in custom:
+        return format_id in BUILTIN_DATE_FORMATS
+    code = re.sub(r'"[^"]*"|\[[^\]]*\]|\\.|General', "", custom[format_id]).lower()
+    return bool(re.search("[dy]", code)) or ("m" in code and not re.search("[hs]", code))
+
+
+def numeric_cell(value: float, is_date: bool, from_1904: bool) -> tuple[str, float | None, dt.date | None]:
+    """Text, number and date of a cell that stores a number. A serial that no calendar date has stays a number."""
+    if is_date:
+        try:
+            date = DAY_ZERO[from_1904] + dt.timedelta(days=int(value))
+            return date.isoformat(), None, date
+        except OverflowError:
+            pass
+    return number_text(value), value, None
 
 
 def column_number(letters: str) -> int:
@@ -73,20 +96,14 @@ def _date_styles(zf: zipfile.ZipFile) -> set[int]:
         root = ET.fromstring(zf.read("xl/styles.xml"))
     except KeyError:
         return set()
-    custom = {}
-    fmts = root.find(f"{MAIN}numFmts")
-    if fmts is not None:
-        for f in fmts:
-            code = re.sub(r'"[^"]*"|\[[^\]]*\]', "", f.get("formatCode", ""))
-            custom[int(f.get("numFmtId"))] = bool(re.search(r"[dmy]", code, re.I)) and "h" not in code.lower()
-    xfs = root.find(f"{MAIN}cellXfs")
-    out = set()
-    if xfs is not None:
-        for i, xf in enumerate(xfs):
-            fid = int(xf.get("numFmtId", "0"))
-            if fid in BUILTIN_DATE_FORMATS or custom.get(fid, False):
-                out.add(i)
-    return out
+    custom = {int(f.get("numFmtId")): f.get("formatCode", "") for f in root.iterfind(f"{MAIN}numFmts/{MAIN}numFmt")}
+    styles = root.iterfind(f"{MAIN}cellXfs/{MAIN}xf")
+    return {i for i, xf in enumerate(styles) if shows_date(int(xf.get("numFmtId", "0")), custom)}
+
+
+def _from_1904(zf: zipfile.ZipFile) -> bool:
+    properties = ET.fromstring(zf.read("xl/workbook.xml")).find(f"{MAIN}workbookPr")
+    return properties is not None and properties.get("date1904") in ("1", "true")
 
 
 def _sheets(zf: zipfile.ZipFile) -> list[tuple[str, str]]:
@@ -108,7 +125,7 @@ def decode_xlsx(path: str, data: bytes) -> Iterator[tuple]:
         shared: list[str] = []
         if "xl/sharedStrings.xml" in zf.namelist():
             shared = [_text_of(si) for si in ET.fromstring(zf.read("xl/sharedStrings.xml")).iter(f"{MAIN}si")]
-        date_styles = _date_styles(zf)
+        date_styles, from_1904 = _date_styles(zf), _from_1904(zf)
         for index, (name, part) in enumerate(_sheets(zf), start=1):
             with zf.open(part) as fh:
                 for _, elem in ET.iterparse(fh):
@@ -132,19 +149,14 @@ def decode_xlsx(path: str, data: bytes) -> Iterator[tuple]:
                         date = dt.date.fromisoformat(raw[:10])
                         text = date.isoformat()
                     elif raw is not None:
-                        value = float(raw)
-                        if style in date_styles:
-                            date = EXCEL_EPOCH + dt.timedelta(days=int(value))
-                            text = date.isoformat()
-                        else:
-                            number, text = value, number_text(value)
+                        text, number, date = numeric_cell(float(raw), style in date_styles, from_1904)
                     elem.clear()
                     if text is None or text == "" or m is None:
                         continue
                     yield (path, name, index, int(m.group(2)), column_number(m.group(1)), text, number, date)
 
 
-def _batches(rows: Iterator[tuple], size: int = 65536) -> Iterator[pa.RecordBatch]:
+def cell_batches(rows: Iterator[tuple], size: int = 65536) -> Iterator[pa.RecordBatch]:
     buf: list[tuple] = []
     for r in rows:
         buf.append(r)
@@ -183,7 +195,7 @@ def read_workbook_cells(spark: SparkSession, path: str, relative_to: str | None
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for p, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-                yield from _batches(decode_file(local(p), content))
+                yield from cell_batches(decode_file(local(p), content))
 
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.{xlsx,zip}")
              .option("recursiveFileLookup", True).load(path).select("path", "content"))

@@ -82,3 +82,25 @@ def test_panel_written_as_a_table(spark, sf001, tmp_path):
     back = spark.read.parquet(out)
     assert back.columns == panel.columns and len(back.columns) == 28
     assert back.count() == panel.count() == back.select("year", "quarter", "org").distinct().count()
+
+
+def test_monthly_csv_keeps_missing_members_and_outer_spaces(spark, tmp_path):
+    from carepanel.plans.appointments import write_monthly_csv, written_counts
+    rows = [(None, "E1", " Same  Day ", 1), ("Apr_22.csv", None, "", None)]
+    counts = spark.createDataFrame(rows, "member string, area_code string, time_between_book_and_appt string, count_of_appointments long")
+    out = str(tmp_path / "csv")
+    assert written_counts(spark, out).count() == 0
+    assert write_monthly_csv(counts, out) == ["Apr_22.csv", None]
+    assert write_monthly_csv(counts, out) == []
+    assert {tuple(r) for r in written_counts(spark, out).collect()} == set(rows)
+
+
+def test_monthly_counts_start_afresh_when_files_change(spark, tmp_path):
+    from carepanel.plans.appointments import gp_wait_counts
+    table = str(tmp_path / "appointments.parquet")
+    appointments(spark).write.parquet(table)
+    first = as_set(gp_wait_counts(spark, str(tmp_path)))
+    assert first == as_set(attended_wait_counts(appointments(spark)))
+    assert as_set(gp_wait_counts(spark, str(tmp_path))) == first
+    appointments(spark).write.mode("append").parquet(table)
+    assert as_set(gp_wait_counts(spark, str(tmp_path))) == as_set(attended_wait_counts(appointments(spark).unionAll(appointments(spark))))
