@@ -22,7 +22,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
-#: A digest's copies are compared in so many groups, so that a text with very
+#: A digest's copies are dealt over so many groups, so that a text with very
 #: many copies is not gathered in one task.
 SALTS = 32
 
@@ -71,14 +71,14 @@ def duplicate_groups(spark: SparkSession, docs: DataFrame,
     """
     scratch = Scratch(spark)
     index = index_texts(spark, docs, scratch, digest)
-    hit = index.state.where("group_size > 1").select("digest", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
-    texts = docs.select("doc_id", _text().alias("text"), digest(_text()).alias("digest"),
-                        F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int").alias("salt"))
+    every_salt, salt = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"), F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int").alias("salt")
+    hit = index.state.where("group_size > 1").select("digest", every_salt)
+    texts = docs.select("doc_id", _text().alias("text"), digest(_text()).alias("digest"), salt)
     same_bytes = (texts.join(hit, ["digest", "salt"]).groupBy("digest", "text")
                   .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")))
     checked = scratch.table(same_bytes.groupBy("digest").agg(
         F.max("keep_id").alias("keep_id"), F.max("group_size").alias("group_size"), F.count(F.lit(1)).alias("n_texts")), "checked")
-    found = (index.fingerprints.select("doc_id", "digest").join(checked, "digest", "left")
+    found = (index.fingerprints.select("doc_id", "digest", salt).join(checked.select("*", every_salt), ["digest", "salt"], "left")
              .where("n_texts is null or n_texts = 1")
              .select("doc_id", "digest", F.when(F.col("n_texts").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
                      F.coalesce("group_size", F.lit(1)).alias("group_size")))
@@ -91,7 +91,7 @@ def duplicate_groups(spark: SparkSession, docs: DataFrame,
 
 def drop_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``docs`` without the rows whose text a document with a larger doc_id has; all columns stay."""
-    dropped = duplicate_groups(spark, docs).where(~F.col("kept")).select("doc_id", "digest").distinct()
+    dropped = duplicate_groups(spark, docs).where(~F.col("kept")).select("doc_id", "digest")
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), sha256(_text()).alias("text_digest"))
     return rows.join(dropped, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("text_digest") == F.col("digest")), "left_anti").select("row.*")
 
