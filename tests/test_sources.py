@@ -112,23 +112,28 @@ def test_links_and_table_from_pages(spark):
 
 
 def test_incremental_ingest_loads_each_archive_once(spark, tmp_path):
-    from carepanel.sources.ingest import ingest_new_archives
     landing = tmp_path / "landing"
     landing.mkdir()
     with zipfile.ZipFile(landing / "a.zip", "w") as zf:
         zf.writestr("Apr_22.csv", "STP_CODE,APPT_STATUS,COUNT_OF_APPOINTMENTS\nQZ01,Attended,5\nQZ02,DNA,1\n")
     manifest, table = str(tmp_path / "manifest"), str(tmp_path / "table")
-    assert ingest_new_archives(spark, str(landing), manifest, table) == ["a.zip"]
-    assert ingest_new_archives(spark, str(landing), manifest, table) == []
+    assert opened(spark, landing, manifest, table) == ["a.zip"]
+    assert opened(spark, landing, manifest, table) == []
     with zipfile.ZipFile(landing / "b.zip", "w") as zf:
         zf.writestr("May_22.csv", "STP_CODE,APPT_STATUS,COUNT_OF_APPOINTMENTS\nQZ01,Attended,7\n")
-    assert ingest_new_archives(spark, str(landing), manifest, table) == ["b.zip"]
+    os.utime(landing / "b.zip", (0, 0))  # copied with its old time
+    assert opened(spark, landing, manifest, table) == ["b.zip"]
     got = sorted((r.member, r.stp_code, r.count_of_appointments) for r in spark.read.parquet(table).collect())
     assert got == [("Apr_22.csv", "QZ01", 5), ("Apr_22.csv", "QZ02", 1), ("May_22.csv", "QZ01", 7)]
 
 
+def opened(spark, landing, manifest, table):
+    from carepanel.sources.ingest import ingest_new_archives
+    return sorted(r.archive for r in ingest_new_archives(spark, str(landing), manifest, table).collect())
+
+
 def test_ingest_skips_months_that_an_earlier_archive_brought(spark, tmp_path):
-    from carepanel.sources.ingest import ingest_new_archives, loaded_rows
+    from carepanel.sources.ingest import loaded_rows
     landing, manifest, table = tmp_path / "landing", str(tmp_path / "manifest"), str(tmp_path / "table")
     landing.mkdir()
 
@@ -139,15 +144,45 @@ def test_ingest_skips_months_that_an_earlier_archive_brought(spark, tmp_path):
 
     arrive("a.zip", {"Apr_22.csv": 1, "notes.csv": 9})
     arrive("b.zip", {"x/Apr_22.csv": 2, "x/May_22.csv": 3})
-    assert ingest_new_archives(spark, str(landing), manifest, table) == ["a.zip", "b.zip"]
+    assert opened(spark, landing, manifest, table) == ["a.zip", "b.zip"]
     arrive("c.zip", {"May_22.csv": 4, "Jun_22.csv": 5})
     arrive("d.zip", {"readme.txt": 6})
-    assert ingest_new_archives(spark, str(landing), manifest, table) == ["c.zip", "d.zip"]
-    assert ingest_new_archives(spark, str(landing), manifest, table) == []
+    assert opened(spark, landing, manifest, table) == ["c.zip", "d.zip"]
+    assert opened(spark, landing, manifest, table) == []
     got = sorted((r.archive, r.member, r.count_of_appointments) for r in loaded_rows(spark, table).collect())
     assert got == [("a.zip", "Apr_22.csv", 1)] * 2 + [("b.zip", "x/May_22.csv", 3)] * 2 + [("c.zip", "Jun_22.csv", 5)] * 2
 
 
+def test_ingest_replays_a_run_that_stopped_before_it_was_recorded(spark, tmp_path):
+    from carepanel.sources.ingest import loaded_rows
+    landing, manifest, table = tmp_path / "landing", str(tmp_path / "manifest"), str(tmp_path / "table")
+    landing.mkdir()
+    for name, count in (("a.zip", 1), ("b.zip", 2)):
+        with zipfile.ZipFile(landing / name, "w") as zf:
+            zf.writestr("Apr_22.csv" if count == 1 else "May_22.csv", f"STP_CODE,COUNT_OF_APPOINTMENTS\nQZ01,{count}\n")
+        assert opened(spark, landing, manifest, table) == [name]
+    before = sorted(map(tuple, loaded_rows(spark, table).collect()))
+    for commit in (tmp_path / "manifest" / "taken" / "commits").glob("*1*"):
+        commit.unlink()  # as if the second run had stopped after writing its rows
+    assert opened(spark, landing, manifest, table) == ["b.zip"]
+    assert sorted(map(tuple, loaded_rows(spark, table).collect())) == before
+
+
+def test_large_members_are_parsed_in_blocks(tmp_path, monkeypatch):
+    import pyarrow as pa
+
+    from carepanel.sources import zip_csv
+    monkeypatch.setattr(zip_csv, "BLOCK_BYTES", 4096)
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as zf:
+        zf.writestr("a.csv", "\ufeffName,N\n" + "".join(f'"x, ""{i}""\nline",{i}\n' for i in range(5000)))
+        zf.writestr("blank.csv", "\n\n")
+    batches = list(zip_csv.member_batches("p", pa.py_buffer(packed.getvalue()), "csv$", ["name", "n", "other"], {"name": pa.string(), "n": pa.int64(), "other": pa.string()}))
+    assert len(batches) > 10 and max(b.num_rows for b in batches) < 1000
+    rows = pa.Table.from_batches(batches).to_pylist()
+    assert rows == [{"archive": "p", "member": "a.csv", "name": f'x, "{i}"\nline', "n": i, "other": None} for i in range(5000)]
+
+
 def test_follow_links_to_detail_pages(spark):
     from carepanel.plans.pages import follow_links
     pages = spark.createDataFrame([
