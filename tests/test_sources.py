@@ -5,6 +5,8 @@ import io
 import os
 import zipfile
 
+import pytest
+
 from carepanel.plans.pages import anchors, ccg_icb_table, data_links
 from carepanel.sources.csv_files import read_sickness_csv
 from carepanel.sources.workbooks import read_workbook_cells
@@ -203,3 +205,28 @@ def test_entities_decode_in_the_jvm(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.u for r in df.select(unescape_html(F.col("t")).alias("u")).collect()]
     assert got == [None if t is None else html.unescape(t) for t in texts]
+
+
+@pytest.mark.parametrize("page, expected", [
+    ('<a title="see href=old" href="new">x</a>', [("new", "x")]),
+    ("<a data-href=no>x</a><a href>empty</a><a HREF = 'y' href=z>y</a>", [("", "empty"), ("y", "y")]),
+    ('<a href=/a/b?c=1&amp;d=2>one <a href="two">two</a> rest', [("/a/b?c=1&d=2", "one"), ("two", "two")]),
+    ("<a title=don't href=x>it's</a> isn't <a href=y>b", [("x", "it's"), ("y", "b")]),
+    ('<script>"<a href=s>s</a>"</script><!-- <a href=c>c</a> --><a\nhref="1>0">a > b</a>', [("1>0", "a > b")]),
+    ("<a href=x>&check; &lpar;&#1114112;&#xD800;&#99999999999999999999;&#150;&#65 &unknown; &amp;amp;</a>", [("x", "\u2713 (\ufffd\ufffd\ufffd\u2013A &unknown; &amp;")]),
+    ("<abbr href=x>no</abbr><article>none</article>", []),
+])
+def test_anchors_of_irregular_pages(spark, page, expected):
+    links = anchors(spark.createDataFrame([("https://s.example/", page)], "page_url string, html string"))
+    assert [(r.href, r.text) for r in links.orderBy("pos").collect()] == expected
+
+
+def test_table_inside_a_cell_loses_no_row(spark):
+    inner = "<table><tbody><tr><td>in</td><td>ner</td></tr></tbody></table>"
+    page = ("<table><thead><tr><td>a</td><td>b</td><td>c</td><td>d</td></tr></thead><tbody class=x><tr><td>1<td>2<td>3<td>4"
+            f"<tr><td>5</td><td>{inner} six</td><td> 7 </td> stray <td>8</td></tr>"
+            "<tr><th>no</th><td>9</td><td>9</td><td>9</td><td>9</td></tr><tr><td>short</td></tr><tr><td>10</td><td></td><td>&nbsp;12</td><td>13</td></tr></tbody>"
+            "<tbody><tr><td>x</td><td>x</td><td>x</td><td>x</td></tr></tbody></table>")
+    pages = spark.createDataFrame([("https://s.example/ccg-to-icb", page), ("https://t.example/ccg-to-icb", "no table")], "page_url string, html string")
+    assert sorted(tuple(r) for r in ccg_icb_table(pages).collect()) == sorted([
+        ("1", "2", "3", "4"), ("5", "inner six", "7", "8"), ("9", "9", "9", "9"), ("10", "", "\xa012", "13")])
