@@ -6,14 +6,14 @@
 ``panel`` builds every input indicator in one run (organisations resolved
 once) and writes the quarterly care-system panel as a Parquet table.
 ``gp-csv`` writes attended appointment counts as one headed CSV folder per
-month, skipping months already written.
+month, skipping finished months.
 """
 
 from __future__ import annotations
 
 import argparse
 
-from carepanel.plans.appointments import attended_wait_counts, write_monthly_csv
+from carepanel.plans.appointments import write_missing_months
 from carepanel.plans.inputs import Inputs
 from carepanel.plans.panel import build_panel, write_panel
 from carepanel.session import build_session
@@ -31,8 +31,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.job == "panel":
         write_panel(build_panel(inputs), args.out)
     else:
-        written = write_monthly_csv(attended_wait_counts(inputs.table("appointments")), args.out)
-        print(f"wrote {len(written)} months")
+        counted = write_missing_months(inputs.table("appointments"), args.out)
+        print(f"counted {len(counted)} months")
 
 
 if __name__ == "__main__":

@@ -24,6 +24,8 @@ STATUS_ALIASES = ["appt_status", "appointment_status"]
 WAIT_KEYS = ["member", "area_code", "time_between_book_and_appt"]
 # Stands for an empty text while CSV files are read, where nothing at all means NULL.
 EMPTY = "\x00"
+# Table of finished months beside the CSV files; readers skip names that start so.
+FINISHED = "_finished"
 
 
 def harmonise(appointments: DataFrame) -> DataFrame:
@@ -87,6 +89,34 @@ def write_monthly_csv(counts: DataFrame, out_dir: str) -> list[str | None]:
     return sorted(members, key=lambda m: (m is None, m))
 
 
+def finished_months(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``member`` of every month that ``write_missing_months`` has finished,
+    with or without attended appointments, or that has a file."""
+    done = written_counts(spark, out_dir).select("member")
+    try:
+        return done.unionByName(spark.read.schema("member string").parquet(f"{out_dir}/{FINISHED}")).distinct()
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return done.distinct()
+
+
+def write_missing_months(appointments: DataFrame, out_dir: str) -> list[str | None]:
+    """Count the appointments of the months not finished yet and write them
+    as ``write_monthly_csv`` does. Of finished months only the names are read,
+    so a rerun with nothing new reads no counts. Returns the months counted."""
+    spark = appointments.sparkSession
+    done = finished_months(spark, out_dir).withColumnRenamed("member", "finished")
+    names = appointments.select("member").distinct()
+    missing = [r.member for r in names.join(done, F.col("member").eqNullSafe(F.col("finished")), "left_anti").collect()]
+    if missing:
+        wanted = F.col("member").isin([m for m in missing if m is not None])
+        wanted = wanted | F.col("member").isNull() if None in missing else wanted
+        write_monthly_csv(attended_wait_counts(appointments.filter(wanted)), out_dir)
+        spark.createDataFrame([(m,) for m in missing], "member string").coalesce(1).write.mode("append").parquet(f"{out_dir}/{FINISHED}")
+    return sorted(missing, key=lambda m: (m is None, m))
+
+
 def dna_rates(appointments: DataFrame) -> DataFrame:
     """Share of booked appointments not attended, per member and area."""
     a = harmonise(appointments).filter(F.col("status").isin("Attended", "DNA"))
@@ -130,10 +160,10 @@ def gp_waits(inputs: Inputs) -> DataFrame:
 def gp_wait_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attended GP appointments per monthly member file, area code and booking
     delay, stored as one CSV per month. Returns what is stored. A rerun over
-    the same files writes only missing months; changed files start afresh."""
+    the same files counts only missing months; changed files start afresh."""
     inputs = as_inputs(spark, data_dir)
     out_dir = f"{stored_folder(spark, 'monthly_wait_counts', data_dir)}/{files_version(inputs.table('appointments'))}"
-    write_monthly_csv(gp_waits(inputs), out_dir)
+    write_missing_months(inputs.table("appointments"), out_dir)
     return written_counts(spark, out_dir)
 
 

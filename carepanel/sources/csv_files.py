@@ -35,7 +35,6 @@ def read_csv_layouts(
     paths: str | Sequence[str],
     aliases: Mapping[str, Sequence[str]],
     schema: T.StructType,
-    multi_line: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
     """Read headed CSV files, aligning columns by meaning.
 
@@ -46,9 +45,9 @@ def read_csv_layouts(
     ``file_name`` (base name) and the target columns, and the files without
     such a row (``file_path``), to be reported.
 
-    Quoted text may hold commas, doubled quotes and, with ``multi_line``, line
-    breaks. Spark then reads each file in one task; turn it off for large
-    files without line breaks in their cells.
+    Quoted text may hold commas, doubled quotes and line breaks. A file with
+    such a break has lines with an odd number of quotes; those files are read
+    in one task each, while all others are split over tasks however large.
     """
     lookup = {header_key(n): target for target, names in aliases.items() for n in names}
     known = F.create_map(*[x for k, v in lookup.items() for x in (F.lit(k), F.lit(v))])
@@ -61,13 +60,21 @@ def read_csv_layouts(
         return F.size(F.array_except(required, found)) == 0
 
     # The widest header line sets how many columns are read.
+    lines = spark.read.text(paths).select("value", F.col("_metadata.file_path").alias("file_path"))
     line = F.split("value", ",")
-    width = spark.read.text(paths).filter(names_all(targets(line))).agg(F.max(F.size(line))).first()[0] or 1
-    raw_schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width)])
-    raw = (spark.read.schema(raw_schema).option("header", False).option("mode", "PERMISSIVE")
-           .option("escape", '"').option("multiLine", multi_line).csv(paths)
-           .select(F.col("_metadata.file_path").alias("file_path"),
-                   F.array(*[F.col(f"c{i}") for i in range(width)]).alias("cells")))
+    open_quote = (F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))) % 2 == 1
+    width, broken = lines.agg(F.max(F.when(names_all(targets(line)), F.size(line))),
+                              F.collect_set(F.when(open_quote, F.col("file_path")))).first()
+    raw_schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width or 1)])
+
+    def cells(files: str | Sequence[str], multi_line: bool) -> DataFrame:
+        return (spark.read.schema(raw_schema).option("header", False).option("mode", "PERMISSIVE")
+                .option("escape", '"').option("multiLine", multi_line).csv(files)
+                .select(F.col("_metadata.file_path").alias("file_path"), F.array(*raw_schema.names).alias("cells")))
+
+    raw = cells(paths, False)
+    if broken:
+        raw = raw.filter(~F.col("file_path").isin(broken)).unionByName(cells(broken, True))
     marked = raw.withColumn("targets", targets(F.col("cells"))).withColumn("is_header", names_all(F.col("targets")))
     layouts = marked.filter("is_header").groupBy("file_path").agg(F.first("targets").alias("targets"))
     marked = marked.drop("targets")

@@ -104,3 +104,16 @@ def test_monthly_counts_start_afresh_when_files_change(spark, tmp_path):
     assert as_set(gp_wait_counts(spark, str(tmp_path))) == first
     appointments(spark).write.mode("append").parquet(table)
     assert as_set(gp_wait_counts(spark, str(tmp_path))) == as_set(attended_wait_counts(appointments(spark).unionAll(appointments(spark))))
+
+
+def test_finished_months_are_not_counted_again(spark, tmp_path, monkeypatch):
+    from carepanel.plans import appointments as plan
+    rows = appointments(spark).unionByName(appointments(spark).limit(1).withColumns({"member": F.lit("Jun_22.csv"), "appt_status": F.lit("DNA")}))
+    out, counted = str(tmp_path / "csv"), []
+    count = plan.attended_wait_counts
+    monkeypatch.setattr(plan, "attended_wait_counts", lambda df: counted.append({r.member for r in df.select("member").distinct().collect()}) or count(df))
+    assert plan.write_missing_months(rows.filter("member != 'May_22.csv'"), out) == ["Apr_22.csv", "Jun_22.csv"]
+    assert plan.write_missing_months(rows, out) == ["May_22.csv"]
+    assert plan.write_missing_months(rows, out) == []
+    assert counted == [{"Apr_22.csv", "Jun_22.csv"}, {"May_22.csv"}]
+    assert as_set(plan.written_counts(spark, out)) == as_set(count(rows))

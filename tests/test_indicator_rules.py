@@ -96,3 +96,31 @@ def test_comparison_counts_repeats(spark, sf001):
     df = spark.createDataFrame([(1,), (1,), (2,)], "a int")
     with pytest.raises(AssertionError):
         assert_same(df, sf001, "SELECT * FROM (VALUES (1), (2), (2)) t(a)")
+
+
+def test_unusable_workforce_workbook_stops_what_is_built_on_it(spark):
+    from carepanel.plans.workforce import ratios
+    good = cells(spark, "/workforce/a.xlsx", "4", 4, {
+        (1, 1): "April 2022 monthly data", (2, 1): "Organisation code", (2, 2): "Total", (3, 1): "R1", (3, 2): 7})
+    bad = cells(spark, "/workforce/b.xlsx", "4", 4, {(1, 1): "May 2022 monthly data", (3, 1): "R1", (3, 2): 7})
+    crosswalk = spark.createDataFrame([("R1", "QZ1", 1)], "health_org_code string, icb_code string, divisor int")
+    population = spark.createDataFrame([(2022, 1, "QZ1", 1000)], "year int, quarter int, org string, population long")
+    assert ratios(tidy_workforce_cells(good), crosswalk, population).first().workforce_per_1000_pop == 7.0
+    with pytest.raises(Exception, match="workforce workbook lacks its header row"):
+        ratios(tidy_workforce_cells(good.unionByName(bad)), crosswalk, population).collect()
+
+
+def test_only_files_with_quoted_line_breaks_are_read_whole(spark, tmp_path, request):
+    header = "Date,Org Code,Org Name,Org Type,FTE Days Sick,FTE Days Available,SA Rate (%)\n"
+    (tmp_path / "plain.csv").write_text(header + "".join(f'2009-APR,R{i},"A ""B"", C",Acute,1,10,10\n' for i in range(3000)))
+    (tmp_path / "broken.csv").write_text(header + "".join(f'2009-MAY,S{i},"A\nB",Acute,1,10,10\n' for i in range(3000)))
+    for key, value in (("spark.sql.files.maxPartitionBytes", "20000"), ("spark.sql.files.openCostInBytes", "0")):
+        before = spark.conf.get(key)
+        spark.conf.set(key, value)
+        request.addfinalizer(lambda key=key, before=before: spark.conf.set(key, before))
+    rows, unmatched = read_sickness_csv(spark, str(tmp_path))
+    tasks = {r.file_name: r.n for r in rows.withColumn("task", F.spark_partition_id()).groupBy("file_name").agg(F.countDistinct("task").alias("n")).collect()}
+    got = {(r.org_code, r.org_name) for r in rows.collect()}
+    assert unmatched.count() == 0
+    assert tasks["plain.csv"] > 3 and tasks["broken.csv"] == 1
+    assert got == {(f"R{i}", 'A "B", C') for i in range(3000)} | {(f"S{i}", "A\nB") for i in range(3000)}

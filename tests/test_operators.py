@@ -189,3 +189,16 @@ def test_workforce_without_header_row_stops(spark):
     bad = good[:3] + [("w/workforce/b.xlsx", "S4", 4, 1, 1, "May 2021 monthly data", None, None)]
     with pytest.raises(Exception, match="lacks its header row"):
         tidy_workforce_cells(spark.createDataFrame(bad, CELL_SCHEMA)).collect()
+
+
+def test_pivot_reports_repeated_keys_in_the_same_job(spark):
+    from pyspark.sql import Observation
+
+    from carepanel.operators.reshape import pivot_wide
+    rows = [("x", "a", 1), ("x", "a", 3), ("x", "a", 2), ("x", "b", 5), ("y", "b", 6), ("y", "b", 6), ("y", "other", 7), ("y", "other", 8)]
+    df = spark.createDataFrame(rows, "org string, name string, value int")
+    report = Observation()
+    wide = pivot_wide(df, ["org"], "name", "value", ["a", "b"], report=report)
+    assert wide.columns == ["org", "a", "b"]
+    assert sorted(map(tuple, wide.collect()), key=str) == [("x", 3, 5), ("y", None, 6)]
+    assert report.get == {"repeated_keys": 2, "surplus_rows": 3}
