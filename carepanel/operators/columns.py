@@ -49,13 +49,15 @@ def harmonise_columns(df: DataFrame, aliases: Mapping[str, Iterable[str]]) -> Da
     return df.withColumnsRenamed(renames) if renames else df
 
 
+#: A byte-order mark at the start of a file, and what other programs make of it in a column's name.
+BYTE_ORDER_MARKS = ("\ufeff", "\u00ef\u00bb\u00bf", "\u00ef..", "X...")
+
+
 def clean_headers(df: DataFrame) -> DataFrame:
-    """Strip a byte-order mark (and its mis-decoded 'ï..' form) from column
-    names."""
+    """Strip a byte-order mark, as such or garbled, from column names."""
     def clean(name: str) -> str:
-        for mark in ("﻿", "ï»¿"):
-            if name.startswith(mark):
-                name = name[len(mark):]
+        for mark in BYTE_ORDER_MARKS:
+            name = name.removeprefix(mark)
         return name
     return df.toDF(*[clean(c) for c in df.columns])
 
@@ -74,20 +76,3 @@ def drop_empty_columns(df: DataFrame) -> DataFrame:
     """Remove columns that are NULL in every row (one aggregate pass)."""
     counts = df.agg(*[F.count(F.col(f"`{c}`")).alias(c) for c in df.columns]).first()
     return df.select(*[F.col(f"`{c}`") for c in df.columns if counts[c]])
-
-
-def coerce_numeric(df: DataFrame, columns: Iterable[str], null_tokens: Iterable[str] = (),
-                   zero_tokens: Iterable[str] = ()) -> DataFrame:
-    """Cast text columns to double; tokens become NULL or 0 and any other
-    non-numeric text becomes NULL."""
-    nt, zt = list(null_tokens), list(zero_tokens)
-    out = {}
-    for c in columns:
-        t = F.trim(F.col(f"`{c}`").cast("string"))
-        v = t.try_cast("double")
-        if zt:
-            v = F.when(t.isin(zt), F.lit(0.0)).otherwise(v)
-        if nt:
-            v = F.when(t.isin(nt), F.lit(None).cast("double")).otherwise(v)
-        out[c] = v
-    return df.withColumns(out)

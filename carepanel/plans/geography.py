@@ -81,21 +81,6 @@ def convert_area_codes_by_year(df: DataFrame, code_col: str, year_col: str, meas
         *[F.sum(F.col(m).cast("double") * F.col("_weight")).alias(m) for m in measures])
 
 
-def convert_commissioner_codes(df: DataFrame, code_col: str, year_col: str, measures: Iterable[str],
-                               keys: Iterable[str], recode: DataFrame, target: str = "org") -> DataFrame:
-    """Commissioner-coded indicators: 'Q' codes pass and 'E' codes are recoded
-    one-to-one through ``recode`` (``ons_code, health_code``); others drop.
-    Recoded rows are summed with the passed ones per target."""
-    measures, keys = list(measures), list(keys)
-    code = F.col(code_col)
-    passed = df.filter(F.coalesce(code.startswith("Q"), F.lit(False))).withColumn("_target", code)
-    rc = recode.select(F.col("ons_code").alias("_code"), F.col("health_code").alias("_target"))
-    recoded = (df.filter(F.coalesce(code.startswith("E"), F.lit(False))).withColumn("_code", code)
-               .join(rc, "_code").drop("_code"))
-    return passed.unionByName(recoded).groupBy(F.col("_target").alias(target), F.col(year_col), *keys).agg(
-        *[F.sum(F.col(m).cast("double")).alias(m) for m in measures])
-
-
 def with_health_code(df: DataFrame, code_col: str, recode: DataFrame, target: str = "org") -> DataFrame:
     """Add ``target``, the health code of ``code_col``, without merging or
     splitting rows: 'E' codes go through ``recode`` (``ons_code,

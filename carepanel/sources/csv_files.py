@@ -11,15 +11,16 @@ gives. The per-file layout table has one row per file.
 
 from __future__ import annotations
 
+import csv
+import os
 import re
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carepanel.functions.text import base_name
-
 def header_key(name: str) -> str:
     """Letters and digits only, lower case: 'SA Rate (%)', 'SA.Rate....' and
     'sa_rate' all give 'sarate'."""
@@ -30,6 +31,11 @@ def _key_expr(c: Column) -> Column:
     return F.regexp_replace(F.lower(c), "[^0-9a-z]", "")
 
 
+def _file_name() -> Column:
+    """The name of a row's file; the metadata column has it encoded as in a URL."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+
+
 def read_csv_layouts(
     spark: SparkSession,
     paths: str | Sequence[str],
@@ -70,11 +76,11 @@ def read_csv_layouts(
     def cells(files: str | Sequence[str], multi_line: bool) -> DataFrame:
         return (spark.read.schema(raw_schema).option("header", False).option("mode", "PERMISSIVE")
                 .option("escape", '"').option("multiLine", multi_line).csv(files)
-                .select(F.col("_metadata.file_path").alias("file_path"), F.array(*raw_schema.names).alias("cells")))
+                .select(F.col("_metadata.file_path").alias("file_path"), _file_name().alias("file_name"), F.array(*raw_schema.names).alias("cells")))
 
     raw = cells(paths, False)
     if broken:
-        raw = raw.filter(~F.col("file_path").isin(broken)).unionByName(cells(broken, True))
+        raw = raw.filter(~F.col("file_path").isin(broken)).unionByName(cells(list(map(unquote, broken)), True))
     marked = raw.withColumn("targets", targets(F.col("cells"))).withColumn("is_header", names_all(F.col("targets")))
     layouts = marked.filter("is_header").groupBy("file_path").agg(F.first("targets").alias("targets"))
     marked = marked.drop("targets")
@@ -87,10 +93,28 @@ def read_csv_layouts(
         value = F.when(pos > 0, F.try_element_at("cells", pos.cast("int")))
         cols.append(value.try_cast(field.dataType).alias(field.name) if field.dataType != T.StringType()
                     else value.alias(field.name))
-    rows = data.select(base_name("file_path").alias("file_name"), *cols)
+    rows = data.select("file_name", *cols)
     return rows, unmatched
 
 
+def read_csv_by_header(spark: SparkSession, paths: str | Sequence[str]) -> list[tuple[list[str], DataFrame]]:
+    """The CSV files under ``paths``, one table per distinct header line: the
+    names of its files, and their rows as text with ``file_name`` first.
+
+    For files whose columns are told apart by name patterns, so that no list
+    of aliases can be given. File names and header lines reach the driver."""
+    lines = spark.read.text(paths).select(
+        "value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("at"))
+    headers = lines.filter("start = 0 and trim(value) != ''").groupBy("path").agg(F.min_by("value", "at").alias("header"))
+    found = []
+    for row in headers.groupBy("header").agg(F.sort_array(F.collect_list("path")).alias("paths")).orderBy("header").collect():
+        schema = T.StructType([T.StructField(name, T.StringType()) for name in next(csv.reader([row.header]))])
+        files = [unquote(path) for path in row.paths]
+        table = spark.read.schema(schema).option("header", True).option("escape", '"').csv(files)
+        found.append(([os.path.basename(f) for f in files], table.select(_file_name().alias("file_name"), "*")))
+    return found
+
+
 # Header names of the two sickness-absence layouts: history files, then monthly files.
 SICKNESS_ALIASES = {
     "date": ["Date", "DATE"],

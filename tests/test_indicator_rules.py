@@ -113,7 +113,7 @@ def test_unusable_workforce_workbook_stops_what_is_built_on_it(spark):
 def test_only_files_with_quoted_line_breaks_are_read_whole(spark, tmp_path, request):
     header = "Date,Org Code,Org Name,Org Type,FTE Days Sick,FTE Days Available,SA Rate (%)\n"
     (tmp_path / "plain.csv").write_text(header + "".join(f'2009-APR,R{i},"A ""B"", C",Acute,1,10,10\n' for i in range(3000)))
-    (tmp_path / "broken.csv").write_text(header + "".join(f'2009-MAY,S{i},"A\nB",Acute,1,10,10\n' for i in range(3000)))
+    (tmp_path / "broken one.csv").write_text(header + "".join(f'2009-MAY,S{i},"A\nB",Acute,1,10,10\n' for i in range(3000)))
     for key, value in (("spark.sql.files.maxPartitionBytes", "20000"), ("spark.sql.files.openCostInBytes", "0")):
         before = spark.conf.get(key)
         spark.conf.set(key, value)
@@ -122,5 +122,5 @@ def test_only_files_with_quoted_line_breaks_are_read_whole(spark, tmp_path, requ
     tasks = {r.file_name: r.n for r in rows.withColumn("task", F.spark_partition_id()).groupBy("file_name").agg(F.countDistinct("task").alias("n")).collect()}
     got = {(r.org_code, r.org_name) for r in rows.collect()}
     assert unmatched.count() == 0
-    assert tasks["plain.csv"] > 3 and tasks["broken.csv"] == 1
+    assert tasks["plain.csv"] > 3 and tasks["broken one.csv"] == 1
     assert got == {(f"R{i}", 'A "B", C') for i in range(3000)} | {(f"S{i}", "A\nB") for i in range(3000)}

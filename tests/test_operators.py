@@ -156,15 +156,6 @@ def test_select_matching_and_earliest_vintage(spark):
     assert sorted(r.k for r in earliest_vintage(df).collect()) == ["b", "c"]
 
 
-def test_commissioner_codes_recode_one_to_one(spark):
-    from carepanel.plans.geography import convert_commissioner_codes
-    facts = spark.createDataFrame([("E1", 2020, 5.0), ("E2", 2020, 7.0), ("QZ1", 2020, 1.0), ("X9", 2020, 3.0),
-                                   ("E3", 2020, 2.0)], "code string, year int, n double")
-    recode = spark.createDataFrame([("E1", "QZ1"), ("E2", "QZ2")], "ons_code string, health_code string")
-    got = {r.org: r.n for r in convert_commissioner_codes(facts, "code", "year", ["n"], [], recode).collect()}
-    assert got == {"QZ1": 6.0, "QZ2": 7.0}
-
-
 def test_path_parts(spark):
     from carepanel.functions.text import base_name, extension, folder
     df = spark.createDataFrame([("data-raw/rtt/Apr23-Admitted.XLSX",), ("plain",)], "p string")
@@ -202,3 +193,10 @@ def test_pivot_reports_repeated_keys_in_the_same_job(spark):
     assert wide.columns == ["org", "a", "b"]
     assert sorted(map(tuple, wide.collect()), key=str) == [("x", 3, 5), ("y", None, 6)]
     assert report.get == {"repeated_keys": 2, "surplus_rows": 3}
+
+
+def test_filter_applies_to_present_columns_only(spark):
+    from carepanel.operators.columns import filter_if_present
+    df = spark.createDataFrame([("ALL", 1), ("5", 2), (None, 3)], "age string, n int")
+    assert [r.n for r in filter_if_present(df, ["age", "sex"], lambda c: c == "ALL").collect()] == [1]
+    assert filter_if_present(df, ["sex"], lambda c: c == "ALL").count() == 3

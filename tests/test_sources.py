@@ -230,3 +230,23 @@ def test_table_inside_a_cell_loses_no_row(spark):
     pages = spark.createDataFrame([("https://s.example/ccg-to-icb", page), ("https://t.example/ccg-to-icb", "no table")], "page_url string, html string")
     assert sorted(tuple(r) for r in ccg_icb_table(pages).collect()) == sorted([
         ("1", "2", "3", "4"), ("5", "inner six", "7", "8"), ("9", "9", "9", "9"), ("10", "", "\xa012", "13")])
+
+
+def test_area_lookups_of_differing_headers(spark, tmp_path):
+    from carepanel.plans.area_changes import IncompleteLookup, people_by_change, read_area_lookups
+    (tmp_path / "a STP 2017.csv").write_text("\ufeffLSOA11CD,FID,STP17CD\nE1,,S1\nE2,,S1\nE2,,S1\nW1,,S9\n")
+    (tmp_path / "b 2018.csv").write_text('STP18CD,LSOA11CD,UTLA18CD\nS1,E1,"U, 1"\nS2,E2,\nS2,E3,U2\n')
+    persons = spark.createDataFrame([("E1", 10.0), ("E2", 5.5)], "lsoa11cd string, population double")
+    found = people_by_change(read_area_lookups(spark, str(tmp_path)), persons)
+    assert {tuple(r) for r in found.collect()} == {
+        ("STP", 2017, "S1", "S1", 2, 15.5), ("STP", 2018, "S1", "S1", 1, 10.0), ("STP", 2018, "S1", "S2", 1, 5.5), ("STP", 2018, None, "S2", 1, 0.0),
+        ("UTLA", 2018, "U, 1", "U, 1", 1, 10.0), ("UTLA", 2018, "U2", "U2", 1, 0.0)}
+    (tmp_path / "c 2019.csv").write_text("LSOA11CD,STP19CD\nE1,\n")
+    with pytest.raises(IncompleteLookup, match="c 2019.csv"):
+        read_area_lookups(spark, str(tmp_path))
+
+
+def test_byte_order_marks_in_headers(spark):
+    from carepanel.operators.columns import clean_headers
+    names = ["\ufeffa", "\u00ef\u00bb\u00bfb", "\u00ef..c", "X...d", "Xe", "f"]
+    assert clean_headers(spark.createDataFrame([tuple(names)], names)).columns == ["a", "b", "c", "d", "Xe", "f"]
