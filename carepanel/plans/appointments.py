@@ -45,22 +45,6 @@ def attended_wait_counts(appointments: DataFrame) -> DataFrame:
             .agg(strict_sum("count_of_appointments").cast("bigint").alias("count_of_appointments")))
 
 
-def wait_count_parts(appointments: DataFrame) -> DataFrame:
-    """Mergeable partial form of ``attended_wait_counts``: the sum of known
-    counts and the number of NULL counts per key. Partials of disjoint row
-    sets add up, which incremental and streaming jobs rely on."""
-    return (harmonise(appointments).filter(F.col("status") == "Attended")
-            .groupBy(*WAIT_KEYS)
-            .agg(F.sum("count_of_appointments").alias("known_sum"),
-                 F.count_if(F.col("count_of_appointments").isNull()).alias("null_count")))
-
-
-def finish_wait_counts(parts: DataFrame) -> DataFrame:
-    """Turn partials into final counts (NULL when any count was NULL)."""
-    return parts.select(*WAIT_KEYS, F.when(F.col("null_count") == 0, F.coalesce("known_sum", F.lit(0)))
-                        .cast("bigint").alias("count_of_appointments"))
-
-
 def written_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The counts that ``write_monthly_csv`` has stored; no rows where there are none yet."""
     schema = "area_code string, time_between_book_and_appt string, count_of_appointments bigint, member string"

@@ -1,43 +1,40 @@
 """Attended appointment counts kept current as appointment rows arrive.
 
 Two forms: a Structured Streaming job over a landing folder of Parquet files,
-and a batch upsert run at given cut times. Both keep mergeable partial sums
-(sum of known counts and number of NULL counts per key), so late rows simply
-add to their own month's key and nothing is recounted.
+and a batch upsert run at given cut times. Both store the counts themselves,
+one partition a month, and replace only the months that new rows belong to, so
+late rows change their own month and nothing is recounted.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from carepanel.plans.appointments import WAIT_KEYS, finish_wait_counts, wait_count_parts
-from carepanel.streaming.store import VersionedTable
+from carepanel.functions.numbers import strict_sum
+from carepanel.plans.appointments import WAIT_KEYS, attended_wait_counts
+from carepanel.streaming.store import replace_partitions, stored_rows
+
+COUNTS = "member string, area_code string, time_between_book_and_appt string, count_of_appointments long"
+
 
-PARTS_SCHEMA = T.StructType([
-    T.StructField("member", T.StringType()),
-    T.StructField("area_code", T.StringType()),
-    T.StructField("time_between_book_and_appt", T.StringType()),
-    T.StructField("known_sum", T.LongType()),
-    T.StructField("null_count", T.LongType()),
-])
+def _months(rows: DataFrame) -> list[str]:
+    """The months (member names) that rows belong to."""
+    return [r.member for r in rows.select("member").distinct().collect()]
 
 
 def start_wait_count_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, checkpoint: str,
                             table_dir: str, files_per_batch: int = 1,
                             state_partitions: int | None = None) -> StreamingQuery:
-    """Stream the landing folder into a stored table of running partials.
+    """Stream the landing folder into a stored table of counts.
 
-    The streaming aggregation keeps per-key running totals in its state store
+    The streaming aggregation keeps per-key totals in its state store
     (checkpointed, so a restart neither loses nor repeats rows) and emits the
-    keys a micro-batch changed. Each micro-batch is appended to the stored
-    table as partition ``batch_id=<id>``, overwriting that partition if the
-    batch is replayed, so the sink is idempotent. Runs until the files present
-    have been processed.
+    keys a micro-batch changed. Their new totals take the place of the old
+    ones in the stored table, so a replayed batch leaves it as it is. Runs
+    until the files present have been processed.
 
     ``state_partitions`` sets the number of state partitions when the query
     first starts (it is then fixed by the checkpoint); the key space here is
@@ -47,14 +44,18 @@ def start_wait_count_stream(spark: SparkSession, landing_dir: str, schema: T.Str
     """
     rows = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .parquet(landing_dir))
-    parts = wait_count_parts(rows)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(table_dir))
-
-    writer = (parts.writeStream.outputMode("update").foreachBatch(sink)
+        batch = batch.persist()
+        months = _months(batch)
+        if months:
+            same_key = [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in WAIT_KEYS]
+            unchanged = (stored_rows(batch.sparkSession, table_dir, COUNTS).filter(F.col("member").isin(months)).alias("old")
+                         .join(batch.alias("new"), same_key, "left_anti"))
+            replace_partitions(unchanged.unionByName(batch), table_dir, "member")
+        batch.unpersist()
+
+    writer = (attended_wait_counts(rows).writeStream.outputMode("update").foreachBatch(sink)
               .option("checkpointLocation", checkpoint).trigger(availableNow=True))
     if state_partitions is None:
         return writer.start()
@@ -67,46 +68,38 @@ def start_wait_count_stream(spark: SparkSession, landing_dir: str, schema: T.Str
         spark.conf.set(key, previous)
 
 
-def current_wait_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The stored stream table as final counts: per key, the totals of its
-    latest micro-batch."""
-    log = spark.read.parquet(table_dir)
-    latest = log.groupBy(*WAIT_KEYS).agg(
-        F.max_by(F.struct("known_sum", "null_count"), "batch_id").alias("t"))
-    return finish_wait_counts(latest.select(*WAIT_KEYS, "t.known_sum", "t.null_count"))
-
-
-def merge_parts(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Add partial sums by key; new keys are inserted."""
-    both = stored.unionByName(new.select(*PARTS_SCHEMA.fieldNames()))
-    return both.groupBy(*WAIT_KEYS).agg(F.sum("known_sum").cast("long").alias("known_sum"),
-                                        F.sum("null_count").cast("long").alias("null_count"))
+def streamed_wait_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The table that the stream keeps."""
+    return stored_rows(spark, table_dir, COUNTS).select(*WAIT_KEYS, "count_of_appointments")
 
 
 def upsert_loaded_rows(appointments: DataFrame, store_dir: str, cut: str) -> bool:
     """Merge rows loaded after the last recorded cut and up to ``cut``
     (a timestamp text) into the stored counts. Returns False, changing
-    nothing, when ``cut`` is not after the last recorded cut."""
+    nothing, when ``cut`` is not after the last recorded cut.
+
+    Every month also holds the cut it was last merged at. A run that is
+    repeated after a stop leaves out the months that it had already merged."""
     spark = appointments.sparkSession
-    table = VersionedTable(spark, store_dir)
-    done = table.markers()
-    last = max(done) if done else None
-    ts_type = appointments.schema["loaded_at"].dataType
+    last = stored_rows(spark, f"{store_dir}/cuts", "cut string").agg(F.max("cut")).first()[0]
     if last is not None and cut <= last:
         return False
-    new_rows = appointments.filter(F.col("loaded_at") <= F.lit(cut).cast(ts_type))
+    loaded, moment = F.col("loaded_at"), appointments.schema["loaded_at"].dataType
+    new_rows = appointments.filter(loaded <= F.lit(cut).cast(moment))
     if last is not None:
-        new_rows = new_rows.filter(F.col("loaded_at") > F.lit(last).cast(ts_type))
-    stored = table.current(PARTS_SCHEMA)
-    table.commit(merge_parts(stored, wait_count_parts(new_rows)), cut)
+        new_rows = new_rows.filter(loaded > F.lit(last).cast(moment))
+    stored = stored_rows(spark, f"{store_dir}/months", f"{COUNTS}, merged_at string")
+    merged = _months(stored.filter(F.col("merged_at") == cut))
+    months = [m for m in _months(new_rows) if m not in merged]
+    if months:
+        wanted = F.col("member").isin(months)
+        both = stored.filter(wanted).drop("merged_at").unionByName(attended_wait_counts(new_rows.filter(wanted)))
+        sums = both.groupBy(*WAIT_KEYS).agg(strict_sum("count_of_appointments").cast("bigint").alias("count_of_appointments"))
+        replace_partitions(sums.withColumn("merged_at", F.lit(cut)), f"{store_dir}/months", "member")
+    spark.createDataFrame([(cut,)], "cut string").coalesce(1).write.mode("append").parquet(f"{store_dir}/cuts")
     return True
 
 
-def stored_wait_counts(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The upserted table as final counts."""
-    return finish_wait_counts(VersionedTable(spark, store_dir).current(PARTS_SCHEMA))
-
-
-def landing_schema(spark: SparkSession, path: str) -> T.StructType:
-    """Schema of the Parquet files already in a landing folder."""
-    return spark.read.parquet(os.path.join(path)).schema
+def upserted_wait_counts(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The table that ``upsert_loaded_rows`` keeps."""
+    return stored_rows(spark, f"{store_dir}/months", COUNTS).select(*WAIT_KEYS, "count_of_appointments")

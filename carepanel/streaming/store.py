@@ -1,66 +1,32 @@
-"""A stored table that is replaced in whole versions.
+"""Stored tables that are replaced partition by partition.
 
-Each commit writes a new Parquet folder ``<path>/v=<n>`` and then appends one
-row to the log ``<path>/_log`` naming it. Readers follow the log, so a job
-stopped half way leaves the last committed version in force, and repeating a
-commit rewrites the same version folder.
+A write replaces only the partitions it has rows for, when the job commits.
+Other partitions stay as they are and no old versions remain. Lost executors do
+no harm. If the driver is lost during the commit itself, a partition that was
+being replaced may be missing and has to be built anew.
 """
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-LOG_SCHEMA = T.StructType([
-    T.StructField("version", T.LongType()),
-    T.StructField("marker", T.StringType()),
-])
-
 
-class VersionedTable:
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
 
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.path}/_log")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc):
-                return None
+def stored_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``; empty before the first write."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
             raise
+        return spark.createDataFrame([], schema)
 
-    def head(self) -> tuple[int, str | None] | None:
-        """(version, marker) of the last commit, or None."""
-        log = self._log()
-        if log is None:
-            return None
-        row = log.agg(F.max_by(F.struct("version", "marker"), "version").alias("h")).first()
-        if row is None or row.h is None:
-            return None
-        return row.h.version, row.h.marker
-
-    def markers(self) -> list[str]:
-        """Markers of all commits (small: one per commit)."""
-        log = self._log()
-        return [] if log is None else [r.marker for r in log.select("marker").collect()]
-
-    def current(self, schema: T.StructType | None = None) -> DataFrame | None:
-        h = self.head()
-        if h is None:
-            if schema is None:
-                return None
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(os.path.join(self.path, f"v={h[0]}"))
 
-    def commit(self, df: DataFrame, marker: str) -> int:
-        """Write ``df`` as the next version and record it under ``marker``."""
-        h = self.head()
-        version = 0 if h is None else h[0] + 1
-        df.write.mode("overwrite").parquet(os.path.join(self.path, f"v={version}"))
-        (self.spark.createDataFrame([(version, marker)], LOG_SCHEMA)
-         .coalesce(1).write.mode("append").parquet(f"{self.path}/_log"))
-        return version
+def replace_partitions(rows: DataFrame, path: str, by: str) -> None:
+    """Writes ``rows`` in place of the partitions of ``by`` that they belong
+    to. They may come from the same table: it changes once they are written.
+    Rows of one partition are brought together, but a large one is split over
+    several tasks."""
+    (rows.hint("rebalance", F.col(by)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(by).parquet(path))

@@ -6,9 +6,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from carepanel.plans.appointments import attended_wait_counts
-from carepanel.streaming.appointments import stored_wait_counts, upsert_loaded_rows
-from carepanel.streaming.directory import upsert_documents
-from carepanel.streaming.store import VersionedTable
+from carepanel.streaming.appointments import upsert_loaded_rows, upserted_wait_counts
+from carepanel.streaming.directory import current_documents, upsert_documents
 
 APPT = ("member string, archive string, stp_ons_code string, icb_ons_code string, stp_code string, gp_code string, "
         "appointment_date string, appt_status string, appointment_status string, hcp_type string, appt_mode string, "
@@ -41,22 +40,21 @@ def test_upsert_equals_batch_whatever_the_cuts(spark, tmp_path):
         for c in cuts:
             assert upsert_loaded_rows(rows, store, c)
         assert not upsert_loaded_rows(rows, store, cuts[-1])
-        assert as_set(stored_wait_counts(spark, store)) == expected
+        assert as_set(upserted_wait_counts(spark, store)) == expected
 
 
 def test_directory_keeps_newest_document(spark, tmp_path):
     schema = ("org_code string, name string, status string, rels string, succs string, roles string, "
               "postcode string, fetched_at timestamp")
     t1, t2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
-    table = VersionedTable(spark, str(tmp_path / "dir"))
-    upsert_documents(table, spark.createDataFrame([("A", "new", "Active", None, None, None, None, t2)], schema), "b1")
-    upsert_documents(table, spark.createDataFrame([("A", "old", "Active", None, None, None, None, t1),
-                                                   ("B", "b", "Active", None, None, None, None, t1)], schema), "b2")
-    upsert_documents(table, spark.createDataFrame([("A", "same time", "Active", None, None, None, None, t2)], schema),
-                     "b3")
-    got = {r.org_code: r.name for r in table.current().collect()}
+    table = str(tmp_path / "dir")
+    upsert_documents(spark.createDataFrame([("A", "new", "Active", None, None, None, None, t2)], schema), table)
+    upsert_documents(spark.createDataFrame([("A", "old", "Active", None, None, None, None, t1),
+                                                   ("B", "b", "Active", None, None, None, None, t1)], schema), table)
+    upsert_documents(spark.createDataFrame([("A", "same time", "Active", None, None, None, None, t2)], schema), table)
+    got = {r.org_code: r.name for r in current_documents(spark, table, "timestamp").collect()}
     assert got == {"A": "new", "B": "b"}
-    assert table.current().filter(F.col("org_code") == "A").count() == 1
+    assert current_documents(spark, table, "timestamp").filter(F.col("org_code") == "A").count() == 1
 
 
 def test_monthly_csv_written_once_per_member(spark, tmp_path):
@@ -117,3 +115,39 @@ def test_finished_months_are_not_counted_again(spark, tmp_path, monkeypatch):
     assert plan.write_missing_months(rows, out) == []
     assert counted == [{"Apr_22.csv", "Jun_22.csv"}, {"May_22.csv"}]
     assert as_set(plan.written_counts(spark, out)) == as_set(count(rows))
+
+
+def stored_files(folder):
+    return {str(f): f.stat().st_mtime_ns for f in folder.rglob("*.parquet")}
+
+
+def test_a_merge_rewrites_only_the_months_it_touches(spark, tmp_path):
+    rows = appointments(spark)
+    assert upsert_loaded_rows(rows, str(tmp_path), "2022-06-01 00:00:00")
+    before = stored_files(tmp_path / "months")
+    assert upsert_loaded_rows(rows.filter("member = 'May_22.csv'"), str(tmp_path), "2022-12-31 00:00:00")
+    after = stored_files(tmp_path / "months")
+    assert {f for f in before if "Apr_22" in f} == {f for f in after if "Apr_22" in f}
+    assert {f for f in before if "May_22" in f}.isdisjoint(after)
+
+
+def test_a_merge_that_stopped_before_its_cut_was_recorded_can_be_repeated(spark, tmp_path):
+    rows, cut = appointments(spark), "2022-12-31 00:00:00"
+    upsert_loaded_rows(rows, str(tmp_path), "2022-05-20 00:00:00")
+    upsert_loaded_rows(rows.filter("member = 'May_22.csv'"), str(tmp_path), cut)
+    for f in (tmp_path / "cuts").glob("*"):
+        if f.suffix == ".parquet" and spark.read.parquet(str(f)).first().cut == cut:
+            f.unlink()  # as if the run had stopped after its first month
+    spark.catalog.refreshByPath(str(tmp_path / "cuts"))
+    assert upsert_loaded_rows(rows, str(tmp_path), cut)
+    assert as_set(upserted_wait_counts(spark, str(tmp_path))) == as_set(attended_wait_counts(rows))
+
+
+def test_stream_keeps_the_counts_themselves(spark, tmp_path):
+    from carepanel.streaming.appointments import start_wait_count_stream, streamed_wait_counts
+    rows, landing = appointments(spark), str(tmp_path / "landing")
+    for part in (rows.filter("month(loaded_at) < 7"), rows.filter("month(loaded_at) >= 7")):
+        part.repartition(2).write.mode("append").parquet(landing)
+        start_wait_count_stream(spark, landing, rows.schema, str(tmp_path / "checkpoint"), str(tmp_path / "table"), state_partitions=2).awaitTermination()
+    assert as_set(streamed_wait_counts(spark, str(tmp_path / "table"))) == as_set(attended_wait_counts(rows))
+    assert "count_of_appointments" in spark.read.parquet(str(tmp_path / "table")).columns
