@@ -26,9 +26,24 @@ QUERY_STEP = 50
 #: Segment lengths, coarse to fine.
 SEGMENTS = (16, 4)
 QUERY_BLOCK, CANDIDATE_BLOCK = 2048, 8192
-#: Largest rounded component; larger vectors could not be scored in 64 bits.
-LARGEST = 1 << 27
 _PAIRS = 1 << 15
+#: Range of a score; components beyond it are moved to its ends as well.
+_LEAST, _MOST = -(2**63) + 1, 2**63 - 1
+
+
+def _length(x: np.ndarray) -> float:
+    """Length of the longest row."""
+    return float(np.linalg.norm(x.astype(np.float64), axis=1).max(initial=0))
+
+
+def inner_products(x: np.ndarray, y: np.ndarray, fit: bool) -> np.ndarray:
+    """Inner products of the rows of two arrays of 64-bit integers. Where they
+    may not ``fit`` 64 bits, they are summed in integers of any size and moved
+    to the range of a score."""
+    if fit:
+        return np.einsum("ij,ij->i", x, y)
+    sums = (sum(map(int.__mul__, a, b)) for a, b in zip(x.tolist(), y.tolist(), strict=True))
+    return np.array([min(max(s, _LEAST), _MOST) for s in sums], dtype=np.int64)
 
 
 def _statistics(x: np.ndarray, length: int) -> np.ndarray:
@@ -44,8 +59,10 @@ def best_matches(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ve
     q_levels = [_statistics(queries.astype(np.float64), s) for s in SEGMENTS]
     v_levels = [_statistics(vectors.astype(np.float64), s) for s in SEGMENTS]
 
+    fit = _length(queries) * _length(vectors) < 2.0**62
+
     def exact(q: np.ndarray, v: np.ndarray) -> np.ndarray:
-        return np.concatenate([np.einsum("ij,ij->i", queries[q[a : a + _PAIRS]], vectors[v[a : a + _PAIRS]]) for a in range(0, len(q), _PAIRS)] or [np.zeros(0, np.int64)])
+        return np.concatenate([inner_products(queries[q[a : a + _PAIRS]], vectors[v[a : a + _PAIRS]], fit) for a in range(0, len(q), _PAIRS)] or [np.zeros(0, np.int64)])
 
     for start in range(0, len(queries), 128):
         own = np.arange(start, min(start + 128, len(queries)))
@@ -74,14 +91,15 @@ def nearest(vectors: DataFrame, k: int = NEIGHBOURS, query_step: int = QUERY_STE
     """query_id, rank, vec_id and score: the k best rows for every row whose vec_id is divisible by ``query_step``.
 
     ``vectors`` has vec_id and embedding. Vectors that are null, empty or hold a
-    null, a non-finite or a very large component (LARGEST once scaled) take no
-    part, nor do rows without a vec_id. Vectors of different lengths are not compared. Repeated rows count
+    null or non-finite component take no part, nor do rows without a vec_id. A
+    score beyond 64 bits counts as the largest or smallest that fits. Vectors of different lengths are not compared. Repeated rows count
     once; ties go to the smaller vec_id. Other columns are not read.
     """
-    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * SCALE))
-    usable = F.forall("embedding", lambda x: F.coalesce(F.abs(x.cast("double") * SCALE) < LARGEST, F.lit(False)))
+    edge = float(2**63 - 2**10)  # the largest double below 2**63
+    scaled = F.transform("embedding", lambda x: F.floor(F.greatest(F.least(x.cast("double") * SCALE, F.lit(edge)), F.lit(-edge))))
+    usable = F.forall("embedding", lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
     rows = (vectors.where(F.col("vec_id").isNotNull() & usable & (F.size("embedding") > 0))
-            .select(F.col("vec_id").cast("long").alias("vec_id"), scaled.cast("array<int>").alias("v")).distinct())
+            .select(F.col("vec_id").cast("long").alias("vec_id"), scaled.cast("array<long>").alias("v")).distinct())
     is_query = F.col("vec_id") % query_step == 0
     count, n_queries = rows.agg(F.count(F.lit(1)), F.count_if(is_query)).first()
     query_blocks, blocks = -(-n_queries // QUERY_BLOCK) or 1, -(-count // CANDIDATE_BLOCK) or 1

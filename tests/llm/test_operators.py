@@ -168,6 +168,18 @@ def test_vector_search_matches_brute_force(spark):
     assert vector_search.nearest(df.limit(0)).count() == 0
 
 
+def test_vector_search_scores_components_of_any_size(spark):
+    vectors = {50: [1.0, 1.0], 100: [-3e9, 1e12], 1: [600_000.0, 1.0], 2: [599_999.5, 2.0], 3: [5.0, 5.0], 4: [1e300, 0.0], 5: [-1e300, 0.0], 6: [2e8, -2e8], 7: [1e15, -1e15]}
+    edge = 2**63 - 2**10
+    whole = {i: [math.floor(max(min(c * 256, edge), -edge)) for c in v] for i, v in vectors.items()}
+    expected = []
+    for q in (50, 100):
+        scores = {i: max(min(sum(a * b for a, b in zip(whole[q], v)), 2**63 - 1), 1 - 2**63) for i, v in whole.items() if i != q}
+        expected += [(q, n, i, scores[i]) for n, i in enumerate(sorted(scores, key=lambda i: (-scores[i], i))[:5], 1)]
+    df = spark.createDataFrame([*vectors.items()], "vec_id long, embedding array<double>")
+    assert sorted(map(tuple, vector_search.nearest(df).collect())) == sorted(expected)
+
+
 def test_quality_and_language_on_held_out_documents(spark, empty):
     english, german = "the cat sat with that old hat and then went".split(), "der hund und die katze liegen auf dem alten stuhl".split()
     draw = random.Random(9)
