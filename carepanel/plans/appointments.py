@@ -57,6 +57,11 @@ def written_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return stored.replace(EMPTY, "", ["area_code", "time_between_book_and_appt"]).select(*WAIT_KEYS, "count_of_appointments")
 
 
+def _append_csv(counts: DataFrame, out_dir: str) -> None:
+    (counts.write.mode("append").partitionBy("member").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(out_dir))
+
+
 def write_monthly_csv(counts: DataFrame, out_dir: str) -> list[str | None]:
     """Write one headed CSV folder per member month under ``out_dir``
     (``member=<name>/``); members without rows get none. Members already
@@ -67,8 +72,7 @@ def write_monthly_csv(counts: DataFrame, out_dir: str) -> list[str | None]:
     todo = counts.join(done, F.col("member").eqNullSafe(F.col("written")), "left_anti").repartition("member").persist()
     members = [r.member for r in todo.select("member").distinct().collect()]
     if members:
-        (todo.write.mode("append").partitionBy("member").option("header", True)
-         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(out_dir))
+        _append_csv(todo, out_dir)
     todo.unpersist()
     return sorted(members, key=lambda m: (m is None, m))
 
@@ -96,7 +100,9 @@ def write_missing_months(appointments: DataFrame, out_dir: str) -> list[str | No
     if missing:
         wanted = F.col("member").isin([m for m in missing if m is not None])
         wanted = wanted | F.col("member").isNull() if None in missing else wanted
-        write_monthly_csv(attended_wait_counts(appointments.filter(wanted)), out_dir)
+        # One file a month, written side by side: the counts are too few to be spread by their size.
+        tasks = min(len(missing), spark.sparkContext.defaultParallelism)
+        _append_csv(attended_wait_counts(appointments.filter(wanted)).repartition(tasks, "member"), out_dir)
         spark.createDataFrame([(m,) for m in missing], "member string").coalesce(1).write.mode("append").parquet(f"{out_dir}/{FINISHED}")
     return sorted(missing, key=lambda m: (m is None, m))
 

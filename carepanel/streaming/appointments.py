@@ -26,7 +26,7 @@ def _months(rows: DataFrame) -> list[str]:
 
 
 def start_wait_count_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, checkpoint: str,
-                            table_dir: str, files_per_batch: int = 1,
+                            table_dir: str, files_per_batch: int = 64,
                             state_partitions: int | None = None) -> StreamingQuery:
     """Stream the landing folder into a stored table of counts.
 
@@ -36,7 +36,8 @@ def start_wait_count_stream(spark: SparkSession, landing_dir: str, schema: T.Str
     ones in the stored table, so a replayed batch leaves it as it is. Runs
     until the files present have been processed.
 
-    ``state_partitions`` sets the number of state partitions when the query
+    ``files_per_batch`` bounds a micro-batch; a month is rewritten once for
+    all the files of a batch. ``state_partitions`` sets the number of state partitions when the query
     first starts (it is then fixed by the checkpoint); the key space here is
     months times areas times delay bands, so it can be far below the batch
     shuffle setting. The stream takes a copy of the session settings when it
