@@ -3,7 +3,9 @@
 Trusted good documents and unlabelled web text give an unbiased estimate of
 the classification risk once the share of good documents (the class prior) is
 known; the part of it that stands for bad documents is kept from turning
-negative. The features are relative frequencies of hashed characters and pairs.
+negative. The prior is estimated from the same two samples, so documents known
+to be bad are never needed. The features are relative frequencies of hashed
+characters and pairs.
 """
 
 from __future__ import annotations
@@ -19,9 +21,8 @@ from pyspark.sql import functions as F
 
 from carepanel.llm.text_features import hash_share, id_remainder, ngram_counts, text_bytes
 
-#: Documents to fit on, about: trusted positives, unlabelled ones, and labelled
-#: ones of either class to calibrate the score.
-POSITIVES, UNLABELLED, CALIBRATION = 4000, 8000, 2000
+#: Documents to fit on, about: trusted positives and unlabelled ones.
+POSITIVES, UNLABELLED = 4000, 8000
 #: Documents whose id has this remainder (of FOLDS) are never learned from.
 FOLDS, HELD_OUT = 3, 1
 #: Features: 2**BITS hashed n-grams of these orders.
@@ -29,23 +30,24 @@ BITS, ORDERS = 10, (1, 2)
 #: Average text that is mixed into each text, in n-grams, so that short texts are judged mildly.
 SMOOTHING = 60.0
 STEPS, RATE, RIDGE = 250, 0.02, 1e-2
+#: The prior is estimated this often, each time with the ranking that the last estimate gave. A prior above the true
+#: one spoils the ranking while one below it hardly matters, so a little less than the estimate is used.
+FIRST_PRIOR, PRIOR_ROUNDS, CAUTION = 0.5, 3, 0.95
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Weights of a logistic model over standardised features, with the score's calibration."""
+    """Weights of a logistic model over standardised features."""
 
     background: np.ndarray
     mean: np.ndarray
     spread: np.ndarray
     weights: np.ndarray
-    slope: float
-    offset: float
 
     def score(self, counts: np.ndarray) -> np.ndarray:
         """The chance that each text (a row of n-gram counts) is good; 0 for an empty one."""
         margin = ((_frequencies(counts, self.background) - self.mean) / self.spread) @ self.weights
-        return np.where(counts.sum(axis=1) > 0, _sigmoid(self.slope * margin.astype(np.float64) + self.offset), 0.0)
+        return np.where(counts.sum(axis=1) > 0, _sigmoid(margin.astype(np.float64)), 0.0)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -79,65 +81,62 @@ def non_negative_fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float)
     return weights
 
 
-def _calibrate(margin: np.ndarray, good: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a logistic curve from margins to labels, by Newton's method."""
-    x = np.stack([margin, np.ones_like(margin)], axis=1).astype(np.float64)
-    at = np.array([1.0, 0.0])
-    for _ in range(50):
-        p = _sigmoid(x @ at)
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.eye(2) * 0.1, x.T @ (good - p) - 0.1 * (at - [1, 0]))
-        at = at + np.clip(step, -2, 2)
-    return float(max(at[0], 1e-3)), float(at[1])
+def good_share(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of good texts among the unlabelled ones, from the margins of texts that the model was not fitted on.
+
+    Above any margin lie at least as many unlabelled texts as the good ones
+    among them. So the ratio of both samples' shares above a margin bounds the
+    prior, most tightly where bad texts no longer reach. The margin is chosen
+    with an allowance for the chance error of both shares.
+    """
+    margins = np.sort(positive)
+    above_positive = 1 - np.searchsorted(margins, margins) / len(margins)
+    above_unlabelled = 1 - np.searchsorted(np.sort(unlabelled), margins) / len(unlabelled)
+    allowance = np.sqrt(np.log(40) / 2) * (len(unlabelled) ** -0.5 + len(positive) ** -0.5)
+    best = np.argmin((above_unlabelled + allowance) / above_positive)
+    return float(np.clip(above_unlabelled[best] / above_positive[best], 0.01, 0.99))
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
     """Fits on a bounded sample of training documents; None if no training document is labelled good.
 
-    ``labels`` has doc_id and quality (1 good, 0 bad, null unknown). Labels of
-    held-out documents are not read.
+    ``labels`` has doc_id and quality (1 good). Other labels, and those of
+    held-out documents, are not used; a document that is also labelled bad is not trusted.
     """
-    known = labels.where("quality in (0, 1)").where(id_remainder(FOLDS) != HELD_OUT).groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    totals = {row.quality: row["count"] for row in known.groupBy("quality").count().collect()}
-    good, bad = totals.get(1, 0), totals.get(0, 0)
-    n_docs = docs.count()
+    trusted = labels.where("quality in (0, 1)").where(id_remainder(FOLDS) != HELD_OUT).groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1")
+    good, n_docs = trusted.count(), docs.count()
     if not good or not n_docs:
         return None
-    good_share = F.col("quality") == 1
-    chosen = known.select("doc_id", F.when(good_share, 1).otherwise(0).alias("quality"),
-                          (good_share & (hash_share("doc_id", 1) < POSITIVES / good)).alias("positive"),
-                          (hash_share("doc_id", 2) < F.when(good_share, CALIBRATION / good).otherwise(CALIBRATION / max(bad, 1))).alias("calibration"),
-                          ).where("positive or calibration")
+    chosen = trusted.where(hash_share("doc_id", 1) < POSITIVES / good).select("doc_id")
     web = docs.select("doc_id", "text").where(id_remainder(FOLDS) != HELD_OUT).where(hash_share("doc_id", 3) < UNLABELLED / n_docs)
-    trusted = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # a bounded sample
-    sample = web.select("text", F.lit(None).cast("int").alias("quality"), F.lit(False).alias("positive"), F.lit(False).alias("calibration")).unionByName(
-        trusted.select("text", "quality", "positive", "calibration"))
+    sample = web.select("text", F.lit(False).alias("positive")).unionByName(
+        docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", F.lit(True).alias("positive")))  # a bounded sample
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 counts = [row.astype(np.float32).tobytes() for row in _counted(batch)]
-                yield pa.RecordBatch.from_arrays([pa.array(counts, pa.binary()), *batch.columns[1:]], ["counts", *batch.schema.names[1:]])
+                yield pa.RecordBatch.from_arrays([pa.array(counts, pa.binary()), batch.column("positive")], ["counts", "positive"])
 
-    rows = sample.mapInArrow(features, "counts binary, quality int, positive boolean, calibration boolean").toPandas()
+    rows = sample.mapInArrow(features, "counts binary, positive boolean").toPandas()
+    positive = rows["positive"].to_numpy(dtype=bool)
     counts = np.frombuffer(b"".join(rows.pop("counts")), dtype=np.float32).reshape(-1, 1 << BITS)
-    return _fit(counts, rows, good / (good + bad) if bad else 0.9)
+    return _fit(counts[positive], counts[~positive])
 
 
-def _fit(counts: np.ndarray, rows: pd.DataFrame, prior: float) -> QualityModel | None:
-    unlabelled, positive, calibration = rows["quality"].isna().to_numpy(), rows["positive"].to_numpy(), rows["calibration"].to_numpy()
-    if not unlabelled.any() or not positive.any():
+def _fit(positive: np.ndarray, unlabelled: np.ndarray) -> QualityModel | None:
+    if not len(positive) or not len(unlabelled):
         return None
-    background = (counts[unlabelled] / np.maximum(counts[unlabelled].sum(axis=1, keepdims=True), 1)).mean(axis=0)
-    x = _frequencies(counts, background)
-    mean, spread = x[unlabelled].mean(axis=0), x[unlabelled].std(axis=0) + np.float32(1e-3)
-    x = (x - mean) / spread
-    weights = non_negative_fit(x[positive], x[unlabelled], prior)
-    slope, offset = 1.0, 0.0
-    if calibration.any() and rows["quality"][calibration].nunique() == 2:
-        good = rows["quality"][calibration].to_numpy(dtype=np.float64)
-        slope, offset = _calibrate(x[calibration] @ weights, good)
-        offset += np.log(prior / (1 - prior)) - np.log(good.mean() / (1 - good.mean()))  # the sample has more bad documents than the web
-    return QualityModel(background, mean, spread, weights, slope, offset)
+    background = (unlabelled / np.maximum(unlabelled.sum(axis=1, keepdims=True), 1)).mean(axis=0)
+    positive, unlabelled = _frequencies(positive, background), _frequencies(unlabelled, background)
+    mean, spread = unlabelled.mean(axis=0), unlabelled.std(axis=0) + np.float32(1e-3)
+    positive, unlabelled = (positive - mean) / spread, (unlabelled - mean) / spread
+    prior = FIRST_PRIOR
+    if min(len(positive), len(unlabelled)) > 1:
+        for _ in range(PRIOR_ROUNDS):  # one half of the samples is fitted, the other tells the prior
+            weights = non_negative_fit(positive[::2], unlabelled[::2], prior)
+            prior = CAUTION * good_share(positive[1::2] @ weights, unlabelled[1::2] @ weights)
+    return QualityModel(background, mean, spread, non_negative_fit(positive, unlabelled, prior))
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:

@@ -7,6 +7,7 @@ import hashlib
 import math
 import random
 import re
+import zlib
 from collections import Counter
 from itertools import combinations
 
@@ -180,22 +181,40 @@ def test_vector_search_scores_components_of_any_size(spark):
     assert sorted(map(tuple, vector_search.nearest(df).collect())) == sorted(expected)
 
 
+def fold(doc_id, divisor):
+    return zlib.crc32(str(doc_id).encode()) % divisor
+
+
 def test_quality_and_language_on_held_out_documents(spark, empty):
     english, german = "the cat sat with that old hat and then went".split(), "der hund und die katze liegen auf dem alten stuhl".split()
     draw = random.Random(9)
     data, labels = [], []
-    for i in range(600):
+    for i in range(900):
         words = [draw.choice(english if i % 2 else german) for _ in range(60)]
         good = i % 5 != 0
         data.append((i, " ".join(words) if good else " | ".join(w.upper() + "!!" for w in words), "en" if i % 2 else "de", "s", "", "", ""))
         labels.append((i, int(good), 0))
-    docs = spark.createDataFrame([*data, (1000, None, None, None, "", "", ""), (1001, "123 !!", "en", "s", "", "", "")], SCHEMA)
+    docs = spark.createDataFrame([*data, (1000, None, None, None, "", "", ""), (1001, "123 !!", "en", "s", "", "", "")], SCHEMA).coalesce(1)
     marked = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
     model = quality_classifier.fit_quality(docs, marked)
     scores = {r.row.doc_id: r.quality_score for r in quality_classifier.score_quality(docs, model).collect()}
-    assert np.mean([(scores[i] >= 0.5) == bool(good) for i, good, _ in labels]) > 0.97 and scores[1000] == 0
+    held_out = [(i, good) for i, good, _ in labels if fold(i, 3) == 1]
+    for label in (0, 1):
+        assert np.mean([(scores[i] >= 0.5) == bool(good) for i, good in held_out if good == label]) > 0.95
+    assert scores[1000] == 0
+    without_bad = quality_classifier.fit_quality(docs, marked.where("quality = 1"))
+    assert np.array_equal(model.weights, without_bad.weights)
     assert quality_classifier.good_documents(docs, marked).columns == docs.columns
     assert quality_classifier.fit_quality(docs, marked.limit(0)) is None and quality_classifier.good_documents(empty, marked).count() == 0
     found = {r.doc_id: r.lang_pred for r in language_id.identify(docs, language_id.fit_languages(docs)).collect()}
-    assert np.mean([found[d[0]] == d[2] for d in data]) > 0.97 and found[1000] == found[1001] == "und"
+    assert np.mean([found[d[0]] == d[2] for d in data if fold(d[0], 4) == 2]) > 0.97 and found[1000] == found[1001] == "und"
     assert language_id.identify(empty, language_id.fit_languages(empty)).count() == 0
+
+
+@pytest.mark.parametrize("share", [0.3, 0.6, 0.9])
+def test_share_of_good_texts_is_estimated_without_bad_ones(share):
+    draw = np.random.default_rng(4)
+    good, bad = draw.normal(3, 1, 6000), draw.normal(-3, 1, 4000)
+    count = int(2000 * share)
+    unlabelled = np.concatenate([good[:count], bad[: 2000 - count]])
+    assert abs(quality_classifier.good_share(good[3000:], unlabelled) - share) < 0.03
