@@ -11,6 +11,22 @@ from pyspark.sql import functions as F
 
 from carepanel.llm.scratch import Scratch
 
+#: A key that holds more than this fraction of all rows is hot; there are fewer than its inverse of them.
+HOT_SHARE = 1 / 1000
+
+
+def join_counted(rows: DataFrame, keyed: DataFrame, on: list[str], count: str) -> DataFrame:
+    """Joins ``rows`` with ``keyed``, which has one row per key and in ``count`` how many of ``rows`` have that key.
+
+    The few hot keys are broadcast, so their rows stay where they are; only the
+    others are shuffled. Rows without a partner are left out. ``rows`` should be a
+    written table, as it is counted first.
+    """
+    least = rows.count() * HOT_SHARE
+    hot = F.broadcast(keyed.where(F.col(count) > least))
+    others = rows.join(F.broadcast(keyed.where(F.col(count) > least).select(*on)), on, "left_anti")
+    return rows.join(hot, on).unionByName(others.join(keyed.where(F.col(count) <= least), on))
+
 
 def runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Splits sorted batches into tables of one key each; a key may span batches."""

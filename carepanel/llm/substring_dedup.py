@@ -4,7 +4,8 @@ Each window of 50 words picks the smallest hash among its runs of eight words
 as its anchor, so equal windows have equal anchors in all documents. Passages
 around anchors that several documents share are gathered by anchor in shards.
 Each shard builds a compressed full-text index and streams its passages through
-it; matches of 50 words or more with an earlier document are removed.
+it; matches of 50 words or more with an earlier document are removed. Hashes only
+bring passages together: what is removed has been compared word by word.
 """
 
 from __future__ import annotations
@@ -14,11 +15,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepanel.llm.fm_index import repeated_intervals
-from carepanel.llm.groups import runs
+from carepanel.llm.groups import join_counted, runs
 from carepanel.llm.scratch import Scratch
 from carepanel.llm.words import WordHasher, mixed
 
@@ -30,6 +32,8 @@ SHARD_PASSAGES = 8192
 CROWDED = 1 << 15
 #: So are those of an anchor with a longer passage anywhere: one anchor throughout means a text that repeats itself.
 LONGEST_PASSAGE = 4 * WINDOW
+#: Bytes of passages handed on at a time.
+BATCH_BYTES = 8 << 20
 
 _PLACES = np.random.Generator(np.random.PCG64(13)).integers(1, 2**63, WINDOW, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PASSAGE = "doc_id long, text_key long, start long, size long, anchor long, digest long, passage string"
@@ -80,41 +84,72 @@ def _digest(words: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(np.ascontiguousarray(words), digest_size=8).digest(), "little", signed=True)
 
 
+def _window_runs(words: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Name, first word and end of each stretch that repeats of one window cover without a gap.
+
+    ``at`` holds the windows' first words. However often a text repeats itself,
+    there is one stretch for each of its different windows, unless gaps part them.
+    """
+    names = _hashed_runs(words, WINDOW).view(np.int64)[at]
+    order = np.lexsort((at, names))
+    names, at = names[order], at[order]
+    goes_on = (names[1:] == names[:-1]) & (at[1:] - at[:-1] <= WINDOW)
+    for place in range(WINDOW):
+        goes_on &= words[at[1:] + place] == words[at[:-1] + place]
+    first = np.flatnonzero(np.concatenate(([True], ~goes_on)))
+    last = np.concatenate((first[1:], [len(at)])) - 1
+    yield from zip(names[first].tolist(), at[first].tolist(), (at[last] + WINDOW).tolist(), strict=True)
+
+
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The passages of each document around its shared anchors; around crowded ones each window, named by its digest alone."""
+    """The passages of each document around its shared anchors, and around crowded ones each different window.
+
+    ``passage`` holds the words, joined by one space. A window's row spans all of a stretch that its repeats cover.
+    """
     hasher = WordHasher(lower_case=False)
     schema = pa.schema([(n, pa.string() if n == "passage" else pa.int64()) for n in ("doc_id", "text_key", "start", "size", "anchor", "digest", "passage")])
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
+
     for batch in batches:
         ids, keys = batch.column("doc_id").to_pylist(), batch.column("text_key").to_pylist()
         wanted = [np.array(a, dtype=np.int64) for a in batch.column("anchors").to_pylist()]
-        crowded = [set(c) for c in batch.column("crowded").to_pylist()]
+        crowded = [np.array(c, dtype=np.int64) for c in batch.column("crowded").to_pylist()]
+        rows, held = [], 0
         for at, words, starts, first, last, data in hasher.slices(batch.column("text")):
-            anchors, rows = window_anchors(words), []
+            anchors = window_anchors(words)
             for row, (start, end) in enumerate(zip(starts[:-1], starts[1:], strict=True), at):
                 own, cuts = _anchor_runs(anchors, start, end)
-                for k in np.flatnonzero(np.isin(own[cuts[:-1]], wanted[row])) if len(own) else ():
-                    a, b, anchor = int(cuts[k]), int(cuts[k + 1]), int(own[cuts[k]])
-                    if anchor in crowded[row]:
-                        names = [_digest(words[start + s : start + s + WINDOW]) for s in range(a, b)]
-                        rows += [(ids[row], keys[row], s, WINDOW, name, name, "") for s, name in zip(range(a, b), names, strict=True)]
-                    else:
-                        size = b - a + WINDOW - 1
-                        text = data[first[start + a] : last[start + a + size - 1] + 1].tobytes().decode()
-                        rows.append((ids[row], keys[row], a, size, anchor, _digest(words[start + a : start + a + size]), text))
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
+                if not len(own):
+                    continue
+                single = np.isin(own, crowded[row])
+                whole = np.flatnonzero(np.isin(own[cuts[:-1]], wanted[row]) & ~single[cuts[:-1]])
+                found = [(int(own[cuts[k]]), None, int(cuts[k]), int(cuts[k + 1]) + WINDOW - 1) for k in whole]
+                if single.any():
+                    found += [(name, name, a, b) for name, a, b in _window_runs(words[start:end], np.flatnonzero(single))]
+                for anchor, name, a, b in found:
+                    last_word = start + (b if name is None else a + WINDOW) - 1
+                    text = b" ".join(data[first[start + a] : last[last_word] + 1].tobytes().split()).decode()
+                    rows.append((ids[row], keys[row], a, b - a, anchor, _digest(words[start + a : start + b]) if name is None else name, text))
+                    held += len(text)
+                    if held > BATCH_BYTES:
+                        yield batch_of(rows)
+                        rows, held = [], 0
+        if rows:
+            yield batch_of(rows)
 
 
 def _searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Intervals of each shard's passages that a passage of an earlier document has."""
-    hasher = WordHasher(lower_case=False)
     for run in runs(batches, "shard"):
-        parts = [(words, np.diff(starts)) for _, words, starts, *_ in hasher.slices(run.column("passage").combine_chunks())]
-        _, words = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-        passage, start, end = repeated_intervals(words, np.concatenate([p[1] for p in parts]), run.column("owner").to_numpy(), WINDOW)
+        split = pc.split_pattern(run.column("passage").combine_chunks().cast(pa.large_string()), " ")
+        sizes = pc.list_value_length(split).to_numpy(zero_copy_only=False).astype(np.int64)
+        words = split.flatten().dictionary_encode().indices.to_numpy().astype(np.int64)
+        passage, start, end = repeated_intervals(words, sizes, run.column("owner").to_numpy(), WINDOW)
         if len(passage):
-            taken = run.select(["anchor", "digest"]).take(pa.array(passage)).combine_chunks()
-            yield pa.RecordBatch.from_arrays([taken.column(0).combine_chunks(), taken.column(1).combine_chunks(), pa.array(start), pa.array(end)], ["anchor", "digest", "from", "to"])
+            taken = run.column("id").take(pa.array(passage)).combine_chunks()
+            yield pa.RecordBatch.from_arrays([taken, pa.array(start), pa.array(end)], ["id", "from", "to"])
 
 
 def _without_removed(texts: bool):
@@ -141,23 +176,27 @@ def repeated_spans(spark: SparkSession, read: DataFrame, crowded: int = CROWDED)
     scratch = Scratch(spark)
     read = read.where("doc_id is not null")
     anchors = scratch.table(read.mapInArrow(_document_anchors, "doc_id long, text_key long, anchor long, long boolean"), "anchors")
-    shared = (anchors.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count(F.lit(1)).alias("n"), F.max("long").alias("long"))
-              .where("a < b").select("anchor", (F.col("long") | (F.col("n") > crowded)).alias("full")))
-    wanted = anchors.join(shared, "anchor").groupBy("doc_id", "text_key").agg(
+    shared = scratch.table(anchors.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count(F.lit(1)).alias("n"), F.max("long").alias("long"))
+                           .where("a < b").select("anchor", "n", (F.col("long") | (F.col("n") > crowded)).alias("full")), "shared")
+    wanted = join_counted(anchors.drop("long"), shared, ["anchor"], "n").groupBy("doc_id", "text_key").agg(
         F.collect_set("anchor").alias("anchors"), F.collect_set(F.when(F.col("full"), F.col("anchor"))).alias("crowded"))
     passages = scratch.table(read.join(wanted, ["doc_id", "text_key"]).mapInArrow(_passages, _PASSAGE), "passages")
     # Equal passages are one; its smallest doc_id owns it, and all others lose it whole.
-    distinct = scratch.table(passages.groupBy("anchor", "digest").agg(F.min(F.struct("doc_id", "passage")).alias("first"))
-                             .select("anchor", "digest", F.col("first.doc_id").alias("owner"), "first.passage"), "distinct")
+    distinct = scratch.table(passages.groupBy("anchor", "digest", "passage").agg(F.min("doc_id").alias("owner"), F.count(F.lit(1)).alias("n"))
+                             .withColumn("id", F.monotonically_increasing_id()), "distinct")
     varied = distinct.groupBy("anchor").count().where("count > 1").select("anchor")
     shards = distinct.count() // SHARD_PASSAGES + 1
-    searched = (distinct.join(varied, "anchor").select(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"), "anchor", "digest", "owner", "passage")
-                .repartition(min(shards, 20_000), "shard").sortWithinPartitions("shard").mapInArrow(_searched, "anchor long, digest long, from long, to long"))
-    intervals = scratch.table(searched.groupBy("anchor", "digest").agg(F.collect_list(F.struct("from", "to")).alias("found")), "intervals")
-    owners = distinct.select("anchor", "digest", "owner").join(intervals, ["anchor", "digest"], "left")
+    searched = (distinct.join(varied, "anchor").select(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"), "id", "owner", "passage")
+                .repartition(min(shards, 20_000), "shard").sortWithinPartitions("shard").mapInArrow(_searched, "id long, from long, to long"))
+    intervals = scratch.table(searched.groupBy("id").agg(F.collect_list(F.struct("from", "to")).alias("found")), "intervals")
+    # The digest names a passage, unless different ones have it in common.
+    ambiguous = not distinct.groupBy("anchor", "digest").count().where("count > 1").isEmpty()
+    name = ["anchor", "digest", *(["passage"] if ambiguous else [])]
+    owners = distinct.join(intervals, "id", "left").select(*name, "owner", "found", "n")
     whole = F.array(F.struct(F.col("start").alias("from"), (F.col("start") + F.col("size")).alias("to")))
     parts = F.transform("found", lambda s: F.struct((s["from"] + F.col("start")).alias("from"), (s["to"] + F.col("start")).alias("to")))
-    spans = passages.drop("passage").join(owners, ["anchor", "digest"]).select("doc_id", "text_key", F.when(F.col("doc_id") > F.col("owner"), whole).otherwise(parts).alias("spans"))
+    spans = join_counted(passages.select(*name, "doc_id", "text_key", "start", "size"), owners, name, "n").select(
+        "doc_id", "text_key", F.when(F.col("doc_id") > F.col("owner"), whole).otherwise(parts).alias("spans"))
     return scratch.table(spans.where("spans is not null").groupBy("doc_id", "text_key").agg(F.flatten(F.collect_list("spans")).alias("spans")), "spans")
 
 

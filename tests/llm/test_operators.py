@@ -12,6 +12,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
@@ -87,7 +88,12 @@ def test_near_copies_match_brute_force(spark, docs, rows, empty):
 
 
 @pytest.mark.parametrize("crowded", [substring_dedup.CROWDED, 1])
-def test_repeated_passages_match_brute_force(spark, docs, rows, empty, crowded):
+@pytest.mark.parametrize("colliding", [False, True])
+def test_repeated_passages_match_brute_force(spark, docs, rows, empty, crowded, colliding, monkeypatch):
+    if colliding:  # only the words can tell passages apart
+        def few_digests(spark_passages):
+            return lambda batches: (b.set_column(5, "digest", pa.array([0] * b.num_rows, pa.int64())) for b in spark_passages(batches))
+        monkeypatch.setattr(substring_dedup, "_passages", few_digests(substring_dedup._passages))
     words = {i: WORD.findall(t or "") for i, t, *_ in rows}
     seen, expected = set(), {}
     for i in sorted(words):
@@ -100,6 +106,15 @@ def test_repeated_passages_match_brute_force(spark, docs, rows, empty, crowded):
     assert substring_dedup.remove_repeated(spark, empty).count() == 0
 
 
+def test_long_text_of_repeats_takes_few_rows():
+    text = "x " * 300_000 + "a b c " * 50_000 + "end"
+    anchors = next(substring_dedup._document_anchors(iter([pa.record_batch({"doc_id": [1], "text_key": [1], "text": [text]})])))["anchor"].to_pylist()
+    batch = pa.record_batch({"doc_id": [1], "text_key": [1], "text": [text], "anchors": [anchors], "crowded": [anchors]})
+    found = [r for b in substring_dedup._passages(iter([batch])) for r in b.to_pylist()]
+    assert len(found) < 120 and {len(r["passage"].split(" ")) for r in found} == {50}
+    assert min(r["start"] for r in found) == 0 and max(r["start"] + r["size"] for r in found) == 450_001
+
+
 def test_mix_meets_targets(spark, empty):
     draw = random.Random(5)
     data = [(i, "w " * draw.randrange(0, 60), None, draw.choice(["a", "a", "a", "a", "b", "c", None]), "", "", "") for i in range(800)]
