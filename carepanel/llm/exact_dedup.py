@@ -2,8 +2,9 @@
 
 A stream of fingerprints fills a disk-backed state store that never expires.
 Under each text's SHA-256 digest the state keeps the document that stays (the
-largest doc_id), the file that holds it and how many texts arrived. Only
-digests that were hit more than once have their full texts compared.
+largest doc_id), the file that holds it and how many texts arrived. The groups
+are read from this state. Only texts whose digest was hit more than once are
+gathered, to compare their full bytes.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carepanel.llm.groups import join_counted
 from carepanel.llm.scratch import Scratch, settings
 
 _STATE_SETTINGS = {
@@ -22,9 +24,12 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
-#: A digest's copies are dealt over so many groups, so that a text with very
-#: many copies is not gathered in one task.
-SALTS = 32
+#: Lets Spark drop most texts without a copy at the scan, by a filter of bounded size over the digests that were hit.
+_FILTER_SETTINGS = {
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1t",
+}
 
 
 def sha256(text: Column) -> Column:
@@ -57,7 +62,7 @@ def index_texts(spark: SparkSession, docs: DataFrame, scratch: Scratch,
     else:
         state = spark.read.format("statestore").load(scratch.path("digest_state")).select(
             "key.digest", F.col("value.max.doc_id").alias("keep_id"), "value.max.locator", F.col("value.count").alias("group_size"))
-    return DigestIndex(fingerprints, state)
+    return DigestIndex(fingerprints, scratch.table(state, "groups"))
 
 
 def duplicate_groups(spark: SparkSession, docs: DataFrame,
@@ -71,21 +76,18 @@ def duplicate_groups(spark: SparkSession, docs: DataFrame,
     """
     scratch = Scratch(spark)
     index = index_texts(spark, docs, scratch, digest)
-    every_salt, salt = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"), F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int").alias("salt")
-    hit = index.state.where("group_size > 1").select("digest", every_salt)
-    texts = docs.select("doc_id", _text().alias("text"), digest(_text()).alias("digest"), salt)
-    same_bytes = (texts.join(hit, ["digest", "salt"]).groupBy("digest", "text")
-                  .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")))
-    checked = scratch.table(same_bytes.groupBy("digest").agg(
-        F.max("keep_id").alias("keep_id"), F.max("group_size").alias("group_size"), F.count(F.lit(1)).alias("n_texts")), "checked")
-    found = (index.fingerprints.select("doc_id", "digest", salt).join(checked.select("*", every_salt), ["digest", "salt"], "left")
-             .where("n_texts is null or n_texts = 1")
-             .select("doc_id", "digest", F.when(F.col("n_texts").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
-                     F.coalesce("group_size", F.lit(1)).alias("group_size")))
-    if not checked.where("n_texts > 1").isEmpty():  # different texts share a digest: group them by their bytes
-        mixed = checked.where("n_texts > 1").select("digest")
-        groups = same_bytes.join(mixed, "digest")
-        found = found.unionByName(texts.join(groups, ["digest", "text"]).select("doc_id", "digest", "keep_id", "group_size"))
+    total = index.fingerprints.count()
+    texts = docs.select("doc_id", _text().alias("text"), digest(_text()).alias("digest"))
+    hit = index.state.where("group_size > 1").select("digest", "group_size")
+    with settings(spark, _FILTER_SETTINGS):
+        different = scratch.table(join_counted(texts, hit, ["digest"], "group_size", total).select("digest", "text").distinct()
+                                  .groupBy("digest").count().where("count > 1").select("digest"), "different")
+    found = join_counted(index.fingerprints.drop("locator"), index.state.drop("locator"), ["digest"], "group_size", total)
+    if not different.isEmpty():  # different texts share a digest: group them by their bytes
+        mixed = texts.join(different, "digest")
+        groups = mixed.groupBy("digest", "text").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+        found = found.join(different, "digest", "left_anti").unionByName(
+            mixed.join(groups, ["digest", "text"]).select("digest", "doc_id", "keep_id", "group_size"))
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
 
 

@@ -15,14 +15,14 @@ from carepanel.llm.scratch import Scratch
 HOT_SHARE = 1 / 1000
 
 
-def join_counted(rows: DataFrame, keyed: DataFrame, on: list[str], count: str) -> DataFrame:
+def join_counted(rows: DataFrame, keyed: DataFrame, on: list[str], count: str, total: int) -> DataFrame:
     """Joins ``rows`` with ``keyed``, which has one row per key and in ``count`` how many of ``rows`` have that key.
 
     The few hot keys are broadcast, so their rows stay where they are; only the
-    others are shuffled. Rows without a partner are left out. ``rows`` should be a
-    written table, as it is counted first.
+    others are shuffled. Rows without a partner are left out. ``total`` is the
+    number of ``rows``.
     """
-    least = rows.count() * HOT_SHARE
+    least = total * HOT_SHARE
     hot = F.broadcast(keyed.where(F.col(count) > least))
     others = rows.join(F.broadcast(keyed.where(F.col(count) > least).select(*on)), on, "left_anti")
     return rows.join(hot, on).unionByName(others.join(keyed.where(F.col(count) <= least), on))

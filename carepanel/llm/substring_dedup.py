@@ -178,7 +178,7 @@ def repeated_spans(spark: SparkSession, read: DataFrame, crowded: int = CROWDED)
     anchors = scratch.table(read.mapInArrow(_document_anchors, "doc_id long, text_key long, anchor long, long boolean"), "anchors")
     shared = scratch.table(anchors.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count(F.lit(1)).alias("n"), F.max("long").alias("long"))
                            .where("a < b").select("anchor", "n", (F.col("long") | (F.col("n") > crowded)).alias("full")), "shared")
-    wanted = join_counted(anchors.drop("long"), shared, ["anchor"], "n").groupBy("doc_id", "text_key").agg(
+    wanted = join_counted(anchors.drop("long"), shared, ["anchor"], "n", anchors.count()).groupBy("doc_id", "text_key").agg(
         F.collect_set("anchor").alias("anchors"), F.collect_set(F.when(F.col("full"), F.col("anchor"))).alias("crowded"))
     passages = scratch.table(read.join(wanted, ["doc_id", "text_key"]).mapInArrow(_passages, _PASSAGE), "passages")
     # Equal passages are one; its smallest doc_id owns it, and all others lose it whole.
@@ -195,7 +195,7 @@ def repeated_spans(spark: SparkSession, read: DataFrame, crowded: int = CROWDED)
     owners = distinct.join(intervals, "id", "left").select(*name, "owner", "found", "n")
     whole = F.array(F.struct(F.col("start").alias("from"), (F.col("start") + F.col("size")).alias("to")))
     parts = F.transform("found", lambda s: F.struct((s["from"] + F.col("start")).alias("from"), (s["to"] + F.col("start")).alias("to")))
-    spans = join_counted(passages.select(*name, "doc_id", "text_key", "start", "size"), owners, name, "n").select(
+    spans = join_counted(passages.select(*name, "doc_id", "text_key", "start", "size"), owners, name, "n", passages.count()).select(
         "doc_id", "text_key", F.when(F.col("doc_id") > F.col("owner"), whole).otherwise(parts).alias("spans"))
     return scratch.table(spans.where("spans is not null").groupBy("doc_id", "text_key").agg(F.flatten(F.collect_list("spans")).alias("spans")), "spans")
 
